@@ -313,18 +313,18 @@ def star_fact_orphans(fact: DataFrame, customers: DataFrame, accounts: DataFrame
     fact is first reduced to one row per distinct reference triple; the three
     anti joins then read that reduced table."""
     refs = fact.groupBy("id_car", "id_account", "id_customer").agg(F.count(F.lit(1)).alias("n"))
-    total = fact.agg(F.count(F.lit(1)).alias("total_count"))
+    total = fact.agg(F.count(F.lit(1)).alias("total_count"), F.lit(0).alias("_g"))
 
     def orphans(rule: str, col: str, dim: DataFrame) -> DataFrame:
-        keys = active(dim).select(col).distinct()
+        keys = active(dim).select(col)
         return (refs.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
                 .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failed_count"))
-                .select(F.lit(rule).alias("rule"), "failed_count"))
+                .select(F.lit(rule).alias("rule"), "failed_count", F.lit(0).alias("_g")))
 
     found = (orphans("fact_card_fk", "id_car", cards)
              .unionByName(orphans("fact_account_fk", "id_account", accounts))
              .unionByName(orphans("fact_customer_fk", "id_customer", customers)))
-    return (found.crossJoin(total)
+    return (found.join(total, "_g")
             .select("rule", F.when(F.col("failed_count") == 0, "passed").otherwise("failed").alias("status"),
                     F.col("failed_count").cast("bigint").alias("failed_count"), "total_count"))
 
