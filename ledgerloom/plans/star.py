@@ -497,3 +497,10 @@ r AS (SELECT 'fact_card_fk' AS rule,
 SELECT rule, CASE WHEN failed_count = 0 THEN 'passed' ELSE 'failed' END AS status, failed_count,
        (SELECT count(*) FROM f) AS total_count
 FROM r"""
+
+LOAD_STAR_SCHEMA_SQL = f"""
+SELECT 'dim_customer' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE fl_active = 1) AS n_active
+FROM ({DIM_CUSTOMER_HISTORY_SQL})
+UNION ALL SELECT 'dim_account', count(*), count(*) FILTER (WHERE fl_active = 1) FROM ({DIM_ACCOUNT_HISTORY_SQL})
+UNION ALL SELECT 'dim_cards', count(*), count(*) FILTER (WHERE fl_active = 1) FROM ({DIM_CARDS_HISTORY_SQL})
+UNION ALL SELECT 'fact_transactions', count(*), count(*) FROM ({FACT_TRANSACTIONS_SQL})"""
