@@ -451,6 +451,22 @@ def run_card_movements(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.append(movements, "card_movements", partition_by=["id_aamm"])
 
 
+# --------------------------------------------------------------------------- card tokens
+
+def union_card_tokens(stg_cards: DataFrame, stg_transactions: DataFrame, staged: DataFrame) -> DataFrame:
+    """Card tokens of staged cards, staged transactions and the staged feed,
+    concatenated by column name with duplicates kept (no shuffle)."""
+    cards = stg_cards.select(F.lit("cards").alias("source"), card_token("pan").alias("id_car"))
+    trx = stg_transactions.select(F.lit("transactions").alias("source"), card_token("pan").alias("id_car"))
+    feed_tokens = staged.select(F.lit("feed").alias("source"), "id_car")
+    return cards.unionByName(trx).unionByName(feed_tokens)
+
+
+def run_union_card_tokens(spark: SparkSession, base: str) -> DataFrame:
+    return union_card_tokens(read_table(spark, base, "stg_cards"), read_table(spark, base, "stg_transactions"),
+                             stage_card_feed(read_table(spark, base, "raw_card_feed")))
+
+
 # --------------------------------------------------------------------------- DuckDB cross-checks
 # SQL over the raw tables, registered as views under their own names, that
 # states what the feed queries return.  Tests compare the Spark results with it.
@@ -459,7 +475,9 @@ def _t(c: str) -> str:
     return f"trim({c}, ' ' || chr(9))"
 
 
-STAGED_FEED_SQL = f"""
+def staged_feed_sql(window: str = "BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-21 23:59:59'") -> str:
+    """Staging as DuckDB SQL, for a window condition on the parsed update stamp."""
+    return f"""
 SELECT {_t('data_app')} AS data_app, {_t('company_groups')} AS company_groups,
        {_t('ambiente')} AS enviroment, {_t('pool')} AS pool, {_t('company')} AS ac_co_nr,
        try_cast({_t('ac_grp_intrl_id')} AS DECIMAL(13,0)) AS ac_grp_intrl_id,
@@ -487,11 +505,14 @@ SELECT {_t('data_app')} AS data_app, {_t('company_groups')} AS company_groups,
        try_strptime({_t('tr_dt')}, '%Y-%m-%d') AS tr_dt,
        {_t('tr_mrch_cntry_cd')} AS tr_mrch_cntry_cd
 FROM raw_card_feed
-WHERE try_strptime({_t('tc_updt_ts')}, '%Y-%m-%d-%H.%M.%S.%f')
-      BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-21 23:59:59'
+WHERE try_strptime({_t('tc_updt_ts')}, '%Y-%m-%d-%H.%M.%S.%f') {window}
   AND {_t('tc_updt_ts')} = {_t('tc_crt_ts')}
 """
 
+
+STAGED_FEED_SQL = staged_feed_sql()
+
+
 _ID_MOV_SQL = ("ac_co_nr || CAST(ac_intrl_id AS VARCHAR) || strftime(sn_cyc_bgn_dt, '%Y%m%d')"
                " || strftime(gu_eff_dt, '%Y%m%d') || CAST(jo_pstg_seq_nr AS VARCHAR)"
                " || CAST(jo_intrl_seq_nr AS VARCHAR) || strftime(tc_updt_ts, '%Y-%m-%d-%H.%M.%S')")
@@ -591,3 +612,8 @@ SELECT nullif({_t('tr_mrch_cntry_cd')}, '') AS country,
        CAST(count(DISTINCT nullif({_t('jo_pstg_id')}, '')) AS DOUBLE) AS approx_cards
 FROM raw_card_feed GROUP BY 1
 """
+
+UNION_CARD_TOKENS_SQL = f"""
+SELECT 'cards' AS source, md5(nullif({_t('pan')}, '')) AS id_car FROM stg_cards
+UNION ALL SELECT 'transactions', md5(nullif({_t('pan')}, '')) FROM stg_transactions
+UNION ALL SELECT 'feed', id_car FROM ({STAGED_FEED_SQL})"""
