@@ -184,19 +184,20 @@ def apply_controls(rules: list[Rule], controls: DataFrame) -> list[Rule]:
     rule is enabled only if ``flg_enable_control`` lower-cased (untrimmed) is
     ``y`` or ``s``; it is blocking only if enabled and ``control_results`` is
     exactly ``BLOCKING``.  Unmatched rules keep their settings; controls naming
-    no rule are ignored; a control id present twice is an error.  Only the
-    matched rows (at most one per rule) reach the driver.
+    no rule are ignored; a rule matched by two control rows is an error.  Only
+    the matched rows reach the driver, at most two per rule.
     """
-    dup = controls.groupBy("control_id").count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ControlTableError(f"control id {dup[0]['control_id']!r} appears more than once")
     names = [r.name for r in rules]
     enabled = F.lower("flg_enable_control").isin("y", "s")
     rows = (controls.filter(F.col("control_id").isin(names))
             .select("control_id", F.coalesce(enabled, F.lit(False)).alias("on"),
                     F.coalesce(F.col("control_results") == "BLOCKING", F.lit(False)).alias("blk"))
-            .collect())
-    found = {r["control_id"]: (r["on"], r["blk"]) for r in rows}
+            .limit(2 * len(names) + 1).collect())
+    found = {}
+    for r in rows:
+        if r["control_id"] in found:
+            raise ControlTableError(f"control id {r['control_id']!r} appears more than once")
+        found[r["control_id"]] = (r["on"], r["blk"])
     out = []
     for rule in rules:
         if rule.name in found:

@@ -87,9 +87,11 @@ def test_controls(spark):
     got = {r.name: (r.enabled, r.blocking) for r in q.apply_controls(rules, controls)}
     assert got == {"a": (True, True), "b": (False, False), "c": (True, False), "d": (False, False),
                    "e": (True, False)}
-    dup = controls.unionByName(controls.limit(1))
+    dup = controls.unionByName(controls.filter("control_id = 'a'"))
     with pytest.raises(q.ControlTableError):
         q.apply_controls(rules, dup)
+    unrelated_dup = controls.unionByName(controls.filter("control_id = 'zz'"))
+    assert len(q.apply_controls(rules, unrelated_dup)) == 5
 
 
 def test_gate_blocks_and_writes_nothing(spark, tmp_path):
