@@ -37,25 +37,44 @@ def checked_broadcast(df: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_RO
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def prepare_lookup(df: DataFrame, keys: list[str], payload: list[str],
-                   max_rows: int = MAX_BROADCAST_ROWS) -> PreparedLookup:
-    """Trim text values, drop exact repeats and verify the keys are unique.
-
-    One small aggregate measures the table: its distinct row count and distinct
-    key count.  A key carried by two different rows raises LookupKeyError.
-    """
+def _trimmed_distinct(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     cols = []
     for name in keys + payload:
         field = df.schema[name]
         c = strip_ws(name) if isinstance(field.dataType, T.StringType) else F.col(name)
         cols.append(c.alias(name))
-    distinct = df.select(*cols).distinct()
-    stats = distinct.agg(F.count(F.lit(1)).alias("n"),
-                         F.count_distinct(F.struct(*keys)).alias("k")).first()
-    if stats["n"] != stats["k"]:
-        raise LookupKeyError(f"lookup on {keys} has {stats['n'] - stats['k']} keys with differing rows")
-    return PreparedLookup(checked_broadcast(distinct, stats["n"], max_rows), keys, stats["n"],
-                          stats["n"] <= max_rows)
+    return df.select(*cols).distinct()
+
+
+def prepare_lookups(specs: list[tuple[DataFrame, list[str], list[str]]],
+                    max_rows: int = MAX_BROADCAST_ROWS) -> list[PreparedLookup]:
+    """Trim text values, drop exact repeats and verify keys are unique, for
+    several lookups in one small job.
+
+    Each lookup is measured by its distinct row count and distinct key count;
+    a key carried by two different rows raises LookupKeyError.  Lookups within
+    ``max_rows`` are marked for broadcast.
+    """
+    frames = [(_trimmed_distinct(df, keys, payload), keys) for df, keys, payload in specs]
+    stats = None
+    for i, (frame, keys) in enumerate(frames):
+        part = frame.agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"),
+                         F.count_distinct(F.struct(*keys)).alias("k"))
+        stats = part if stats is None else stats.unionByName(part)
+    measured = {r["i"]: (r["n"], r["k"]) for r in stats.collect()}
+    prepared = []
+    for i, (frame, keys) in enumerate(frames):
+        n, k = measured[i]
+        if n != k:
+            raise LookupKeyError(f"lookup on {keys} has {n - k} keys with differing rows")
+        prepared.append(PreparedLookup(checked_broadcast(frame, n, max_rows), keys, n, n <= max_rows))
+    return prepared
+
+
+def prepare_lookup(df: DataFrame, keys: list[str], payload: list[str],
+                   max_rows: int = MAX_BROADCAST_ROWS) -> PreparedLookup:
+    """One lookup prepared as by ``prepare_lookups``."""
+    return prepare_lookups([(df, keys, payload)], max_rows)[0]
 
 
 def left_lookup(df: DataFrame, lookup: PreparedLookup) -> DataFrame:

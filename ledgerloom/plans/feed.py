@@ -20,7 +20,7 @@ from ledgerloom.functions.cards import card_digest, card_token, mask_pan
 from ledgerloom.functions.dates import (ID_STAMP_FORMAT, parse_day, parse_stamp, period_key,
                                         ts_literal)
 from ledgerloom.functions.text import blank_to_null, default_blank, flag, strip_ws
-from ledgerloom.operators.lookups import left_lookup, prepare_lookup
+from ledgerloom.operators.lookups import left_lookup, prepare_lookups
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.session import run_folder
@@ -70,6 +70,10 @@ SOURCE_TAG = "CAM"
 
 # --------------------------------------------------------------------------- staging
 
+def read_raw_feed(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "raw_card_feed")
+
+
 def _converted(raw_name: str) -> Column:
     """The staged value of a converted raw column."""
     if raw_name in DECIMAL_COLUMNS:
@@ -134,7 +138,7 @@ def append_staged(staged: DataFrame, warehouse: Warehouse, table: str = "stg_car
 
 def run_stage_card_feed(spark: SparkSession, base: str) -> DataFrame:
     """Stage the default window, append it to a fresh staging table, return it."""
-    staged = stage_card_feed(read_table(spark, base, "raw_card_feed"))
+    staged = stage_card_feed(read_raw_feed(spark, base))
     warehouse = Warehouse(spark, run_folder(spark, "stage_card_feed"))
     return append_staged(staged, warehouse)
 
@@ -167,7 +171,7 @@ def feed_rejects(raw: DataFrame) -> DataFrame:
 
 def run_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine rejected raw rows with their failing column, then count them."""
-    raw = read_table(spark, base, "raw_card_feed")
+    raw = read_raw_feed(spark, base)
     warehouse = Warehouse(spark, run_folder(spark, "feed_rejects"))
     quarantined = warehouse.overwrite(quarantine_rejects(feed_window(raw)), "feed_quarantine")
     counts = quarantined.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
@@ -199,7 +203,7 @@ def movement_keys(staged: DataFrame) -> DataFrame:
 
 
 def run_movement_keys(spark: SparkSession, base: str) -> DataFrame:
-    return movement_keys(stage_card_feed(read_table(spark, base, "raw_card_feed")))
+    return movement_keys(stage_card_feed(read_raw_feed(spark, base)))
 
 
 def movement_id_collisions(staged: DataFrame) -> DataFrame:
@@ -211,7 +215,7 @@ def movement_id_collisions(staged: DataFrame) -> DataFrame:
 
 
 def run_movement_id_collisions(spark: SparkSession, base: str) -> DataFrame:
-    return movement_id_collisions(stage_card_feed(read_table(spark, base, "raw_card_feed")))
+    return movement_id_collisions(stage_card_feed(read_raw_feed(spark, base)))
 
 
 # --------------------------------------------------------------------------- feed reports
@@ -229,7 +233,7 @@ def monthly_spend_by_company(staged: DataFrame) -> DataFrame:
 
 
 def run_monthly_spend_by_company(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_spend_by_company(stage_card_feed(read_table(spark, base, "raw_card_feed")))
+    return monthly_spend_by_company(stage_card_feed(read_raw_feed(spark, base)))
 
 
 def card_daily_activity(staged: DataFrame) -> DataFrame:
@@ -239,7 +243,7 @@ def card_daily_activity(staged: DataFrame) -> DataFrame:
 
 
 def run_card_daily_activity(spark: SparkSession, base: str) -> DataFrame:
-    return card_daily_activity(stage_card_feed(read_table(spark, base, "raw_card_feed")))
+    return card_daily_activity(stage_card_feed(read_raw_feed(spark, base)))
 
 
 def top_merchants_by_spend(raw: DataFrame, n: int = 10) -> DataFrame:
@@ -258,7 +262,7 @@ def top_merchants_by_spend(raw: DataFrame, n: int = 10) -> DataFrame:
 
 
 def run_top_merchants_by_spend(spark: SparkSession, base: str) -> DataFrame:
-    return top_merchants_by_spend(read_table(spark, base, "raw_card_feed"))
+    return top_merchants_by_spend(read_raw_feed(spark, base))
 
 
 def late_feed_rows_by_company(raw: DataFrame, days: int = 7) -> DataFrame:
@@ -270,7 +274,7 @@ def late_feed_rows_by_company(raw: DataFrame, days: int = 7) -> DataFrame:
 
 
 def run_late_feed_rows_by_company(spark: SparkSession, base: str) -> DataFrame:
-    return late_feed_rows_by_company(read_table(spark, base, "raw_card_feed"))
+    return late_feed_rows_by_company(read_raw_feed(spark, base))
 
 
 # HyperLogLog++ relative standard deviation for distinct-card estimates: 1%
@@ -288,7 +292,7 @@ def approx_distinct_cards_by_country(raw: DataFrame) -> DataFrame:
 
 
 def run_approx_distinct_cards_by_country(spark: SparkSession, base: str) -> DataFrame:
-    return approx_distinct_cards_by_country(read_table(spark, base, "raw_card_feed"))
+    return approx_distinct_cards_by_country(read_raw_feed(spark, base))
 
 
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
@@ -306,7 +310,7 @@ def amount_quantiles_by_company(staged: DataFrame) -> DataFrame:
 
 
 def run_amount_quantiles_by_company(spark: SparkSession, base: str) -> DataFrame:
-    return amount_quantiles_by_company(stage_card_feed(read_table(spark, base, "raw_card_feed")))
+    return amount_quantiles_by_company(stage_card_feed(read_raw_feed(spark, base)))
 
 
 # --------------------------------------------------------------------------- enrichment
@@ -319,16 +323,26 @@ def load_lookups(spark: SparkSession, base: str) -> dict:
     }
 
 
+# Lookup keys and payload columns, in the order they are joined.
+LOOKUP_SPECS = [
+    ("txn_code", ["jo_ucs_txn_cd", "ac_co_nr"], ["fl_cash", "fl_reversal", "co_cmpy"]),
+    ("company_group", ["co_cmpy"], ["id_cmpy"]),
+    ("company_owner", ["ac_co_nr"], ["co_cir1"]),
+]
+
+
 def enrich(staged: DataFrame, txn_code: DataFrame, company_group: DataFrame,
            company_owner: DataFrame) -> DataFrame:
     """Left-join the three lookups in order: transaction code per company gives
     the cash and reversal flags and the company group; the group gives its id;
-    the company gives its card circuit.  Each lookup is checked for unique keys
-    and broadcast when small, so the feed is never shuffled."""
-    txn = prepare_lookup(txn_code, ["jo_ucs_txn_cd", "ac_co_nr"], ["fl_cash", "fl_reversal", "co_cmpy"])
-    grp = prepare_lookup(company_group, ["co_cmpy"], ["id_cmpy"])
-    own = prepare_lookup(company_owner, ["ac_co_nr"], ["co_cir1"])
-    return left_lookup(left_lookup(left_lookup(staged, txn), grp), own)
+    the company gives its card circuit.  All three are checked for unique keys
+    in one small job and broadcast when small, so the feed is never shuffled."""
+    frames = {"txn_code": txn_code, "company_group": company_group, "company_owner": company_owner}
+    prepared = prepare_lookups([(frames[name], keys, payload) for name, keys, payload in LOOKUP_SPECS])
+    out = staged
+    for lookup in prepared:
+        out = left_lookup(out, lookup)
+    return out
 
 
 def movement_flags() -> list[Column]:
@@ -351,7 +365,7 @@ def card_movement_flags(staged: DataFrame, txn_code: DataFrame, company_group: D
 
 
 def run_card_movement_flags(spark: SparkSession, base: str) -> DataFrame:
-    staged = stage_card_feed(read_table(spark, base, "raw_card_feed"))
+    staged = stage_card_feed(read_raw_feed(spark, base))
     return card_movement_flags(staged, **load_lookups(spark, base))
 
 
@@ -444,7 +458,7 @@ def card_movements(staged_wide: DataFrame, txn_code: DataFrame, company_group: D
 def run_card_movements(spark: SparkSession, base: str) -> DataFrame:
     """Build the movement table and append it, partitioned by year-month, to a
     fresh movement table; return the rows read back."""
-    staged = stage_card_feed(read_table(spark, base, "raw_card_feed"),
+    staged = stage_card_feed(read_raw_feed(spark, base),
                              extra_columns=MOVEMENT_RAW_COLUMNS)
     movements = card_movements(staged, **load_lookups(spark, base))
     warehouse = Warehouse(spark, run_folder(spark, "card_movements"))
@@ -464,7 +478,7 @@ def union_card_tokens(stg_cards: DataFrame, stg_transactions: DataFrame, staged:
 
 def run_union_card_tokens(spark: SparkSession, base: str) -> DataFrame:
     return union_card_tokens(read_table(spark, base, "stg_cards"), read_table(spark, base, "stg_transactions"),
-                             stage_card_feed(read_table(spark, base, "raw_card_feed")))
+                             stage_card_feed(read_raw_feed(spark, base)))
 
 
 # --------------------------------------------------------------------------- DuckDB cross-checks

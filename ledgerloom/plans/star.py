@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,15 +175,22 @@ def upsert_fact_loads(warehouse: Warehouse, stg_transactions: DataFrame,
     log = f"{table}_loads"
     done = ({r[0] for r in warehouse.read(log).collect()} if warehouse.exists(log) else set())
     spark = stg_transactions.sparkSession
-    if not warehouse.exists(table):
-        warehouse.overwrite(spark.createDataFrame([], fact_schema()), table)
-    for day in load_dates(stg_transactions):
-        if day in done:
-            continue
-        batch = clean.filter(F.col("load_date") == F.lit(day)).select(key, *tracked)
-        warehouse.overwrite(merge_upsert(warehouse.read(table), batch, [key]), table)
-        warehouse.append(spark.createDataFrame([(day,)], "load_date date"), log)
-    return warehouse.read(table)
+    pending = [d for d in load_dates(stg_transactions) if d not in done]
+    if not pending:
+        return warehouse.read(table)
+    # The clean rows feed one batch per load; keep them instead of re-deriving
+    # them per load (a lost block is recomputed from its lineage).
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        current = warehouse.read(table) if warehouse.exists(table) else spark.createDataFrame([], fact_schema())
+        for day in pending:
+            batch = clean.filter(F.col("load_date") == F.lit(day)).select(key, *tracked)
+            current = warehouse.overwrite(merge_upsert(current, batch, [key]), table)
+            done.add(day)
+            warehouse.overwrite(spark.createDataFrame([(d,) for d in sorted(done)], "load_date date"), log)
+    finally:
+        clean.unpersist()
+    return current
 
 
 def fact_schema() -> str:
@@ -270,9 +278,11 @@ def star_spend_by_customer(fact: DataFrame, customers: DataFrame, accounts: Data
     acct = active(accounts).select("id_account", "fl_enterprise")
     card = active(cards).select("id_car", "co_car")
     joined = partial.join(cust, "id_customer").join(acct, "id_account").join(card, "id_car")
-    return (joined.groupBy("id_customer", "co_car", "fl_enterprise")
-            .agg(F.first("te_full_name").alias("te_full_name"), F.sum("n").alias("n_trx"),
-                 F.sum("r").alias("n_reversal"), F.sum("s").cast("decimal(25,2)").alias("va_net"))
+    # te_full_name depends on id_customer alone (one active version per
+    # customer), so grouping on it keeps the groups and a hash aggregate.
+    return (joined.groupBy("id_customer", "te_full_name", "co_car", "fl_enterprise")
+            .agg(F.sum("n").alias("n_trx"), F.sum("r").alias("n_reversal"),
+                 F.sum("s").cast("decimal(25,2)").alias("va_net"))
             .select("id_customer", "te_full_name", "co_car", "fl_enterprise", "n_trx", "n_reversal",
                     "va_net"))
 

@@ -21,3 +21,4 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """All rows and columns of a catalog table."""
     return spark.table(name)
+

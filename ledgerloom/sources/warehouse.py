@@ -20,11 +20,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this object wrote; other writers' versions come from the pointer.
+        self._known: dict[str, str] = {}
 
     def _pointer(self, name: str) -> str:
         return f"{self.root}/{name}/_current"
 
     def _current(self, name: str) -> str | None:
+        if name in self._known:
+            return self._known[name]
         try:
             rows = self.spark.read.text(self._pointer(name)).collect()
         except Exception:
@@ -46,6 +50,7 @@ class Warehouse:
     def _set_current(self, name: str, version: str) -> None:
         (self.spark.createDataFrame([(version,)], "v string").coalesce(1)
          .write.mode("overwrite").text(self._pointer(name)))
+        self._known[name] = version
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new content of ``name`` and return it read back."""
