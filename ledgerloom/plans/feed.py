@@ -465,6 +465,22 @@ def run_card_movements(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.append(movements, "card_movements", partition_by=["id_aamm"])
 
 
+# --------------------------------------------------------------------------- merchant categories
+
+def spend_by_merchant_category(staged_wide: DataFrame) -> DataFrame:
+    """Movements, posted spend and distinct cards per merchant category code
+    and year-month, from staged rows carrying ``co_sicc``."""
+    return (staged_wide.select(blank_to_null("co_sicc").alias("co_sicc"), period_key("tr_dt").alias("id_aamm"),
+                               "id_car", "jo_pstd_am")
+            .groupBy("co_sicc", "id_aamm")
+            .agg(F.count(F.lit(1)).alias("n_mov"), exact_sum("jo_pstd_am").alias("va_spend"),
+                 F.count_distinct("id_car").alias("n_cards")))
+
+
+def run_spend_by_merchant_category(spark: SparkSession, base: str) -> DataFrame:
+    return spend_by_merchant_category(stage_card_feed(read_raw_feed(spark, base), extra_columns=["co_sicc"]))
+
+
 # --------------------------------------------------------------------------- card tokens
 
 def union_card_tokens(stg_cards: DataFrame, stg_transactions: DataFrame, staged: DataFrame) -> DataFrame:
@@ -631,3 +647,16 @@ UNION_CARD_TOKENS_SQL = f"""
 SELECT 'cards' AS source, md5(nullif({_t('pan')}, '')) AS id_car FROM stg_cards
 UNION ALL SELECT 'transactions', md5(nullif({_t('pan')}, '')) FROM stg_transactions
 UNION ALL SELECT 'feed', id_car FROM ({STAGED_FEED_SQL})"""
+
+SPEND_BY_MERCHANT_CATEGORY_SQL = f"""
+WITH k AS (SELECT nullif({_t('co_sicc')}, '') AS co_sicc,
+                  CAST(strftime(try_strptime({_t('tr_dt')}, '%Y-%m-%d'), '%y%m') AS DECIMAL(4,0)) AS id_aamm,
+                  md5(nullif({_t('jo_pstg_id')}, '')) AS id_car,
+                  try_cast({_t('jo_pstd_am')} AS DECIMAL(15,2)) AS jo_pstd_am
+           FROM raw_card_feed
+           WHERE try_strptime({_t('tc_updt_ts')}, '%Y-%m-%d-%H.%M.%S.%f')
+                 BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-21 23:59:59'
+             AND {_t('tc_updt_ts')} = {_t('tc_crt_ts')})
+SELECT co_sicc, id_aamm, count(*) AS n_mov, CAST(sum(jo_pstd_am) AS DECIMAL(25,2)) AS va_spend,
+       count(DISTINCT id_car) AS n_cards
+FROM k GROUP BY ALL"""

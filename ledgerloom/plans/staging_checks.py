@@ -31,9 +31,10 @@ def _stg(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def latest_load(df: DataFrame) -> DataFrame:
-    """Rows of the table's latest load date (a one-row aggregate joined back)."""
-    last = df.agg(F.max("load_date").alias("_last"))
-    return df.join(F.broadcast(last), F.col("load_date") == F.col("_last")).drop("_last")
+    """Rows of the table's latest load date.  The date is a scalar subquery,
+    evaluated once; on a table partitioned by load date the filter prunes
+    every other partition."""
+    return df.filter(F.col("load_date") == df.select(F.max("load_date")).scalar())
 
 
 # --------------------------------------------------------------------------- single checks

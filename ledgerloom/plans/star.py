@@ -301,9 +301,8 @@ def run_star_spend_by_customer(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_holders(stg_acc_cust: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    last = stg_acc_cust.agg(F.max("load_date").alias("_last"))
-    pairs = (stg_acc_cust.join(F.broadcast(last), F.col("load_date") == F.col("_last"))
-             .filter(F.col("account_id").isNotNull())
+    last = stg_acc_cust.select(F.max("load_date")).scalar()
+    pairs = (stg_acc_cust.filter((F.col("load_date") == last) & F.col("account_id").isNotNull())
              .select(F.col("customer_id").alias("id_customer"), F.col("account_id").alias("id_account"))
              .distinct())
     cust = active(customers).select("id_customer", "te_full_name")
@@ -343,6 +342,38 @@ def run_star_fact_orphans(spark: SparkSession, base: str) -> DataFrame:
     return star_fact_orphans(**star_inputs(spark, base))
 
 
+def card_renewals_per_load(cards: DataFrame) -> DataFrame:
+    """Per load date: new cards, renewed cards (a version whose expiry differs
+    from the card's previous version) and other card changes."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("id_car").orderBy("dt_start")
+    prev_exp = F.lag("dt_exp_date").over(w)
+    first = F.lag("dt_start").over(w).isNull()
+    marked = cards.select("dt_start", first.alias("_first"),
+                          (~first & ~F.col("dt_exp_date").eqNullSafe(prev_exp)).alias("_renewed"))
+    return (marked.groupBy("dt_start")
+            .agg(F.count_if("_first").alias("n_new_cards"), F.count_if("_renewed").alias("n_renewed"),
+                 F.count_if(~F.col("_first") & ~F.col("_renewed")).alias("n_other_changes")))
+
+
+def run_card_renewals_per_load(spark: SparkSession, base: str) -> DataFrame:
+    return card_renewals_per_load(dim_cards(_stg(spark, base, "stg_cards")))
+
+
+def expired_active_cards(cards: DataFrame, stg_cards: DataFrame) -> DataFrame:
+    """Per account: active card versions, and those whose expiry date lies
+    before the latest load date (cards the issuer should have renewed)."""
+    last = stg_cards.select(F.max("load_date")).scalar()
+    return (active(cards).groupBy("id_account")
+            .agg(F.count(F.lit(1)).alias("n_active_cards"),
+                 F.count_if(F.col("dt_exp_date") < last).alias("n_expired")))
+
+
+def run_expired_active_cards(spark: SparkSession, base: str) -> DataFrame:
+    stg = _stg(spark, base, "stg_cards")
+    return expired_active_cards(dim_cards(stg), stg)
+
+
 # --------------------------------------------------------------------------- whole load
 
 TARGETS = ["dim_customer", "dim_account", "dim_cards", "fact_transactions"]
@@ -514,3 +545,16 @@ FROM ({DIM_CUSTOMER_HISTORY_SQL})
 UNION ALL SELECT 'dim_account', count(*), count(*) FILTER (WHERE fl_active = 1) FROM ({DIM_ACCOUNT_HISTORY_SQL})
 UNION ALL SELECT 'dim_cards', count(*), count(*) FILTER (WHERE fl_active = 1) FROM ({DIM_CARDS_HISTORY_SQL})
 UNION ALL SELECT 'fact_transactions', count(*), count(*) FROM ({FACT_TRANSACTIONS_SQL})"""
+
+CARD_RENEWALS_PER_LOAD_SQL = f"""
+WITH v AS (SELECT *, lag(dt_start) OVER w IS NULL AS is_first,
+                  lag(dt_start) OVER w IS NOT NULL AND lag(dt_exp_date) OVER w IS DISTINCT FROM dt_exp_date AS renewed
+           FROM ({DIM_CARDS_HISTORY_SQL}) WINDOW w AS (PARTITION BY id_car ORDER BY dt_start))
+SELECT dt_start, count(*) FILTER (WHERE is_first) AS n_new_cards, count(*) FILTER (WHERE renewed) AS n_renewed,
+       count(*) FILTER (WHERE NOT is_first AND NOT renewed) AS n_other_changes
+FROM v GROUP BY dt_start"""
+
+EXPIRED_ACTIVE_CARDS_SQL = f"""
+SELECT id_account, count(*) AS n_active_cards,
+       count(*) FILTER (WHERE dt_exp_date < (SELECT max(load_date) FROM stg_cards)) AS n_expired
+FROM ({DIM_CARDS_HISTORY_SQL}) WHERE fl_active = 1 GROUP BY id_account"""

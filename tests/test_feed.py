@@ -168,3 +168,7 @@ def test_mask_and_parse_edge_cases(spark):
     assert rows[2][0] == "1234567890"
     assert rows[3][0] is None and rows[4][0] is None
     assert str(rows[5][2]) == "2025-03-01 00:00:00"
+
+
+def test_spend_by_merchant_category(spark, medium, con):
+    assert_same(feed.run_spend_by_merchant_category(spark, medium), con, feed.SPEND_BY_MERCHANT_CATEGORY_SQL)

@@ -132,3 +132,8 @@ def test_merge_refuses_earlier_date_and_replaces_same_day(spark):
         scd2_merge(dim, snap, "id", ["name", "age"], D1)
     same_day = _versions(scd2_merge(dim, snap, "id", ["name", "age"], D2))
     assert same_day == [(1, "a", 31, D2, dt.date(9999, 12, 31), 1)]
+
+
+def test_card_reports(spark, medium, con):
+    assert_same(star.run_card_renewals_per_load(spark, medium), con, star.CARD_RENEWALS_PER_LOAD_SQL)
+    assert_same(star.run_expired_active_cards(spark, medium), con, star.EXPIRED_ACTIVE_CARDS_SQL)
