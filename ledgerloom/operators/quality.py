@@ -144,23 +144,22 @@ def orphan_counts(child: DataFrame, parent: DataFrame, refs: list[tuple[Column,
     """Child rows (per ``by`` group) whose non-NULL reference matches no parent.
 
     ``refs`` pairs a child expression with the parent expression it must
-    match.  Child references are counted per distinct value before the anti
-    join, so the join sees each value once per group.
+    match.  Child references are first counted per distinct value (map-side,
+    so a hot value is one row per partition), then left-joined to the distinct
+    parent keys; one aggregate then yields the orphan and total counts.
     """
-    whole = not by
-    if whole:
-        child, parent, by = child.withColumn("_g", F.lit(0)), parent.withColumn("_g", F.lit(0)), ["_g"]
+    by = by or []
     keys = [f"_k{i}" for i in range(len(refs))]
-    child_refs = child.select(*by, *[c.alias(k) for (c, _), k in zip(refs, keys)])
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counted = child_refs.filter(not_null).groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_n"))
-    parent_keys = parent.select(*by, *[p.alias(k) for (_, p), k in zip(refs, keys)])
-    orphans = counted.join(parent_keys, by + keys, "left_anti")
-    totals = child.groupBy(*by).agg(F.count(F.lit(1)).alias("total_count"))
-    found = orphans.groupBy(*by).agg(F.sum("_n").alias("_orphans"))
-    out = totals.join(found, by, "left").select(
-        *by, F.coalesce("_orphans", F.lit(0)).cast("bigint").alias("failed_count"), "total_count")
-    return out.drop("_g") if whole else out
+    counted = (child.select(*by, *[c.alias(k) for (c, _), k in zip(refs, keys)])
+               .groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_n")))
+    parents = (parent.select(*by, *[p.alias(k) for (_, p), k in zip(refs, keys)]).distinct()
+               .withColumn("_hit", F.lit(True)))
+    joined = counted.join(parents, by + keys, "left")
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    orphan = present & F.col("_hit").isNull()
+    aggs = [F.coalesce(F.sum(F.when(orphan, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint").alias("failed_count"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_count")]
+    return joined.groupBy(*by).agg(*aggs) if by else joined.agg(*aggs)
 
 
 def foreign_key_result(rule: str, column_name: str, counts: DataFrame,

@@ -107,6 +107,17 @@ def scd2_history(clean: DataFrame, key: str, tracked: list[str], load_col: str =
                     F.when(F.col("_version_end").isNull(), 1).otherwise(0).alias("fl_active")))
 
 
+def detect_changes(current: DataFrame, snapshot: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """Class every key of the active versions and of the snapshot as ``new``,
+    ``changed``, ``unchanged`` or ``missing`` (active but absent from the
+    snapshot); NULL attributes compare equal.  One full outer join."""
+    a = current.select(key, F.struct(*tracked).alias("_a"))
+    s = snapshot.select(key, F.struct(*tracked).alias("_s"))
+    change = (F.when(F.col("_a").isNull(), "new").when(F.col("_s").isNull(), "missing")
+              .when(F.col("_a").eqNullSafe(F.col("_s")), "unchanged").otherwise("changed"))
+    return a.join(s, key, "full_outer").select(key, change.alias("change"))
+
+
 def latest_applied(dim: DataFrame):
     """The latest load date a dimension reflects: its newest start or close."""
     closed_on = F.when(F.col("fl_active") == 0, F.col("dt_end"))

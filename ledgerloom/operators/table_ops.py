@@ -64,3 +64,8 @@ def fill_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
 
 def computed_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.withColumn(name, expr)
+
+
+def derive_columns(df: DataFrame, expressions: dict[str, str]) -> DataFrame:
+    """Add or replace columns from Spark SQL expressions, in one projection."""
+    return df.withColumns({name: F.expr(text) for name, text in expressions.items()})

@@ -319,23 +319,23 @@ def run_account_holders(spark: SparkSession, base: str) -> DataFrame:
 def star_fact_orphans(fact: DataFrame, customers: DataFrame, accounts: DataFrame,
                       cards: DataFrame) -> DataFrame:
     """Fact rows whose non-NULL reference has no active dimension row.  The
-    fact is first reduced to one row per distinct reference triple; the three
-    anti joins then read that reduced table."""
+    fact is first reduced to one row per distinct reference triple, which is
+    left-joined to each dimension's active keys; one aggregate counts all."""
     refs = fact.groupBy("id_car", "id_account", "id_customer").agg(F.count(F.lit(1)).alias("n"))
-    total = fact.agg(F.count(F.lit(1)).alias("total_count"), F.lit(0).alias("_g"))
-
-    def orphans(rule: str, col: str, dim: DataFrame) -> DataFrame:
-        keys = active(dim).select(col)
-        return (refs.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failed_count"))
-                .select(F.lit(rule).alias("rule"), "failed_count", F.lit(0).alias("_g")))
-
-    found = (orphans("fact_card_fk", "id_car", cards)
-             .unionByName(orphans("fact_account_fk", "id_account", accounts))
-             .unionByName(orphans("fact_customer_fk", "id_customer", customers)))
-    return (found.join(total, "_g")
+    checks = [("fact_card_fk", "id_car", cards), ("fact_account_fk", "id_account", accounts),
+              ("fact_customer_fk", "id_customer", customers)]
+    joined = refs
+    for rule, col, dim in checks:
+        joined = joined.join(active(dim).select(col).distinct().withColumn(f"_hit_{col}", F.lit(True)), col, "left")
+    counts = joined.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_count"),
+                        *[F.coalesce(F.sum(F.when(F.col(col).isNotNull() & F.col(f"_hit_{col}").isNull(),
+                                                  F.col("n")).otherwise(0)), F.lit(0)).alias(rule)
+                          for rule, col, _ in checks])
+    rows = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("bigint").alias("failed_count"))
+                     for rule, _, _ in checks])
+    return (counts.select("total_count", F.inline(rows))
             .select("rule", F.when(F.col("failed_count") == 0, "passed").otherwise("failed").alias("status"),
-                    F.col("failed_count").cast("bigint").alias("failed_count"), "total_count"))
+                    "failed_count", F.col("total_count").cast("bigint").alias("total_count")))
 
 
 def run_star_fact_orphans(spark: SparkSession, base: str) -> DataFrame:
