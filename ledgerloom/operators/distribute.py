@@ -56,7 +56,7 @@ def distribute(df: DataFrame, rules: list[OutputRule], folder: str) -> DataFrame
     try:
         for rule in rules:
             path = f"{folder}/{rule.name()}"
-            writer = shape(source, rule).write.mode("overwrite").format(rule.write_format).options(
+            writer = shape(source, rule).write.mode("errorifexists").format(rule.write_format).options(
                 **rule.write_options)
             if rule.partition_by:
                 writer = writer.partitionBy(*rule.partition_by)

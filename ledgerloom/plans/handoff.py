@@ -5,6 +5,7 @@ and the day-by-day feed staging append.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,32 +99,57 @@ LAST_DAY = dt.date(2025, 3, 21)
 DAILY_COLUMNS = ["data_app", "ac_co_nr", "ac_intrl_id", "id_car", "co_car", "jo_pstd_am", "tc_updt_ts", "tr_dt"]
 
 
-def stage_day(raw: DataFrame, day: dt.date, table_path: str, warehouse: Warehouse) -> None:
-    """Stage one day, [day 00:00, day+1 00:00), into its own partition of the
-    staging table.  The partition is overwritten, so a rerun of the day
-    replaces its rows instead of adding them; the day is then logged."""
+def stage_day(raw: DataFrame, day: dt.date, folder: str) -> str:
+    """Stage one day, [day 00:00, day+1 00:00), and commit it.
+
+    The rows are appended under their own run id; the run is committed by
+    appending (day, run id) to the day log only after the write succeeded.
+    Readers take the latest committed run of each day, so a rerun of a day
+    replaces its earlier rows without deleting them, and a run that died
+    before committing is never read."""
+    spark = raw.sparkSession
+    run_id = uuid.uuid4().hex
     lo, hi = f"{day} 00:00:00", f"{day + dt.timedelta(days=1)} 00:00:00"
-    staged = stage_card_feed(raw, lo, hi, hi_inclusive=False).withColumn("load_day", F.lit(day).cast("date"))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_day").parquet(table_path))
-    log = staged.sparkSession.createDataFrame([(day,)], "load_day date").withColumn("completed_at",
-                                                                                 F.current_timestamp())
-    warehouse.append(log, "stg_card_feed_days")
+    staged = (stage_card_feed(raw, lo, hi, hi_inclusive=False)
+              .withColumn("load_day", F.lit(day).cast("date")).withColumn("run_id", F.lit(run_id)))
+    staged.write.mode("append").partitionBy("load_day", "run_id").parquet(f"{folder}/stg_card_feed_daily")
+    (spark.createDataFrame([(day, run_id)], "load_day date, run_id string")
+     .withColumn("completed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{folder}/stg_card_feed_days"))
+    return run_id
+
+
+def read_daily_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging table as committed: per day, the rows of its latest run.
+    The day log holds one row per run, so the semi join broadcasts it."""
+    log = spark.read.parquet(f"{folder}/stg_card_feed_days")
+    latest = log.groupBy("load_day").agg(F.max_by("run_id", "completed_at").alias("run_id"))
+    table = spark.read.parquet(f"{folder}/stg_card_feed_daily")
+    return table.join(F.broadcast(latest), ["load_day", "run_id"], "left_semi")
+
+
+def completed_days(spark: SparkSession, folder: str) -> list[dt.date]:
+    try:
+        log = spark.read.parquet(f"{folder}/stg_card_feed_days")
+    except Exception:
+        return []
+    return sorted(r[0] for r in log.select("load_day").distinct().collect())
 
 
 def card_feed_daily_append(raw: DataFrame, folder: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY,
                            rerun: dt.date | None = dt.date(2025, 3, 10)) -> DataFrame:
-    """Stage every day of the period, then run ``rerun`` again as after a
-    stop; return the staging table."""
-    warehouse = Warehouse(raw.sparkSession, folder)
-    table_path = f"{folder}/stg_card_feed_daily"
+    """Stage every day of the period not yet completed, then run ``rerun``
+    again as after a stop; return the committed staging table."""
+    spark = raw.sparkSession
+    done = set(completed_days(spark, folder))
     day = first
     while day <= last:
-        stage_day(raw, day, table_path, warehouse)
+        if day not in done:
+            stage_day(raw, day, folder)
         day += dt.timedelta(days=1)
     if rerun is not None:
-        stage_day(raw, rerun, table_path, warehouse)
-    return raw.sparkSession.read.parquet(table_path).select(*DAILY_COLUMNS)
+        stage_day(raw, rerun, folder)
+    return read_daily_staging(spark, folder).select(*DAILY_COLUMNS)
 
 
 def run_card_feed_daily_append(spark: SparkSession, base: str) -> DataFrame:

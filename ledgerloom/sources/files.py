@@ -26,7 +26,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
     return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Comma-separated files with a header line, quoted where needed."""
     df.write.mode(mode).options(**HANDOFF_CSV).csv(path)
 
@@ -42,7 +42,7 @@ def read_delimited_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**{**HANDOFF_CSV, "nullValue": NO_VALUE, "emptyValue": ""}).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
@@ -56,7 +56,7 @@ def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    """Full refresh of a catalog table."""
+    """Full refresh of a catalog table (replaces its previous content)."""
     df.write.mode("overwrite").saveAsTable(name)
 
 

@@ -1,17 +1,21 @@
 """A folder of Parquet tables that jobs write their targets into.
 
-Plain Parquet folders cannot be updated in place and Spark refuses to overwrite
-a folder that the same plan reads.  Rewrites therefore go to a new version
-folder and a small pointer file names the current one; readers always follow
-the pointer.  The switch is not atomic across tables, so one writer per
-warehouse is assumed.
+Storage is append-only.  Plain Parquet folders cannot be updated in place, and
+Spark refuses to overwrite a folder that the same plan reads, so every
+rewrite of a table goes to a new version folder.  A version becomes current
+only after its files are complete, by appending one line to the table's
+version log; readers follow the newest logged version.  A job that dies
+mid-write leaves an unlogged folder that no reader ever sees, and nothing an
+earlier run wrote is deleted.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Warehouse:
@@ -20,20 +24,21 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Versions this object wrote; other writers' versions come from the pointer.
+        # Versions this object committed; other writers' versions come from the log.
         self._known: dict[str, str] = {}
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}/_current"
+    def _log(self, name: str) -> str:
+        return f"{self.root}/{name}/_versions"
 
     def _current(self, name: str) -> str | None:
         if name in self._known:
             return self._known[name]
         try:
-            rows = self.spark.read.text(self._pointer(name)).collect()
+            log = self.spark.read.schema("seq long, version string").json(self._log(name))
+            row = log.orderBy(F.col("seq").desc()).select("version").first()
         except Exception:
             return None
-        return rows[0][0].strip() if rows else None
+        return row[0] if row else None
 
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
@@ -47,23 +52,25 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def _set_current(self, name: str, version: str) -> None:
-        (self.spark.createDataFrame([(version,)], "v string").coalesce(1)
-         .write.mode("overwrite").text(self._pointer(name)))
+    def _commit(self, name: str, version: str) -> None:
+        seq = time.time_ns()
+        (self.spark.createDataFrame([(seq, version)], "seq long, version string").coalesce(1)
+         .write.mode("append").json(self._log(name)))
         self._known[name] = version
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new content of ``name`` and return it read back."""
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as a new version of ``name``, commit it, return it read back."""
+        version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/{version}")
-        self._set_current(name, version)
+        self._commit(name, version)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Add the rows of ``df`` to ``name``, creating it when absent."""
+        """Add the rows of ``df`` to the current version of ``name`` (new files
+        only), creating the table when absent."""
         current = self._current(name)
         if current is None:
             return self.overwrite(df, name, partition_by)

@@ -76,7 +76,8 @@ def monitor_feed_stream(spark: SparkSession, source: str, schema: T.StructType,
     counts = monitor_counts(read_feed_stream(spark, source, schema, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        monitor_results(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(results)
+        # Append-only: each batch adds its totals; readers take the newest batch.
+        monitor_results(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(results)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -88,7 +89,13 @@ def run_dq_feed_stream_monitor(spark: SparkSession, base: str) -> DataFrame:
     schema = spark.read.parquet(f"{base.rstrip('/')}/raw_card_feed.parquet").schema
     monitor_feed_stream(spark, table_glob(base, "raw_card_feed"), schema, f"{folder}/results",
                         f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/results").drop("batch_id")
+    return latest_results(spark, f"{folder}/results")
+
+
+def latest_results(spark: SparkSession, results: str) -> DataFrame:
+    """The monitor's results after its newest micro-batch."""
+    table = spark.read.parquet(results)
+    return table.filter(F.col("batch_id") == table.select(F.max("batch_id")).scalar()).drop("batch_id")
 
 
 # --------------------------------------------------------------------------- DuckDB cross-checks

@@ -131,3 +131,19 @@ def test_stream_restart_neither_loses_nor_repeats(spark, medium, tmp_path):
 
 def test_stream_monitor(spark, medium, con):
     assert_same(fs.run_dq_feed_stream_monitor(spark, medium), con, fs.DQ_FEED_STREAM_MONITOR_SQL)
+
+
+def test_daily_staging_ignores_uncommitted_runs_and_skips_done_days(spark, medium, tmp_path):
+    raw = read_table(spark, medium, "raw_card_feed")
+    folder = str(tmp_path / "daily")
+    day = dt.date(2025, 3, 5)
+    handoff.stage_day(raw, day, folder)
+    first = handoff.read_daily_staging(spark, folder).count()
+    # Rows of a run that died before committing: written, never logged.
+    orphan = (feed.stage_card_feed(raw, "2025-03-05 00:00:00", "2025-03-06 00:00:00", hi_inclusive=False)
+              .withColumn("load_day", F.lit(day).cast("date")).withColumn("run_id", F.lit("crashed")))
+    orphan.write.mode("append").partitionBy("load_day", "run_id").parquet(f"{folder}/stg_card_feed_daily")
+    assert handoff.read_daily_staging(spark, folder).count() == first
+    handoff.stage_day(raw, day, folder)
+    assert handoff.read_daily_staging(spark, folder).count() == first
+    assert handoff.completed_days(spark, folder) == [day]
