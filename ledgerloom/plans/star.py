@@ -15,6 +15,7 @@ collapses its rows map-side, so no join or final aggregate task sees them all.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -166,16 +167,15 @@ def run_dim_customer_close_missing(spark: SparkSession, base: str) -> DataFrame:
 def upsert_fact_loads(warehouse: Warehouse, stg_transactions: DataFrame,
                       table: str = "fact_transactions") -> DataFrame:
     """Apply the staging loads not yet in the fact table, oldest first, each as
-    an upsert on ``id_trx``.  Each load's result is written before the next is
-    applied, which keeps lineage short and lets a stopped run resume: applied
-    dates are recorded in ``<table>_loads`` and skipped on rerun."""
+    an upsert on ``id_trx``.  Each load's result is committed as a new version
+    of the fact, noting the load date, before the next is applied: lineage
+    stays short and a stopped run resumes with the first load not noted."""
     key, tracked = FACT
     clean, conflicts = fact_split(stg_transactions)
     warehouse.overwrite(conflicts, f"{table}_quarantine")
-    log = f"{table}_loads"
-    done = ({r[0] for r in warehouse.read(log).collect()} if warehouse.exists(log) else set())
     spark = stg_transactions.sparkSession
-    pending = [d for d in load_dates(stg_transactions) if d not in done]
+    done = set(warehouse.notes(table))
+    pending = [d for d in load_dates(stg_transactions) if d.isoformat() not in done]
     if not pending:
         return warehouse.read(table)
     # The clean rows feed one batch per load; keep them instead of re-deriving
@@ -185,9 +185,7 @@ def upsert_fact_loads(warehouse: Warehouse, stg_transactions: DataFrame,
         current = warehouse.read(table) if warehouse.exists(table) else spark.createDataFrame([], fact_schema())
         for day in pending:
             batch = clean.filter(F.col("load_date") == F.lit(day)).select(key, *tracked)
-            current = warehouse.overwrite(merge_upsert(current, batch, [key]), table)
-            done.add(day)
-            warehouse.overwrite(spark.createDataFrame([(d,) for d in sorted(done)], "load_date date"), log)
+            current = warehouse.overwrite(merge_upsert(current, batch, [key]), table, note=day.isoformat())
     finally:
         clean.unpersist()
     return current
@@ -213,8 +211,9 @@ def undo_last_load(stg_transactions: DataFrame, warehouse: Warehouse | None = No
     batch = clean.filter(F.col("load_date") == F.lit(last)).select(key, *tracked)
     before = before_images(prior, batch, [key])
     if warehouse is not None:
-        before = warehouse.overwrite(before, "fact_before_images")
-        after = warehouse.overwrite(merge_upsert(prior, batch, [key]), "fact_transactions")
+        before, after = run_together([
+            lambda: warehouse.overwrite(before_images(prior, batch, [key]), "fact_before_images"),
+            lambda: warehouse.overwrite(merge_upsert(prior, batch, [key]), "fact_transactions")])
         return warehouse.overwrite(undo_batch(after, before, batch, [key]), "fact_transactions_undone")
     return undo_batch(merge_upsert(prior, batch, [key]), before, batch, [key])
 
@@ -389,17 +388,28 @@ def load_star_schema(spark: SparkSession, base: str, warehouse: Warehouse) -> Da
     tables = {n: _stg(spark, base, n) for n in
               ("stg_customer", "stg_account", "stg_acc_cust", "stg_cards", "stg_transactions")}
     warehouse.overwrite(validate_staging(**tables), "staging_validation")
-    write_dimension(warehouse, "dim_customer", dim_customer(tables["stg_customer"]),
-                    customer_split(tables["stg_customer"])[1])
-    write_dimension(warehouse, "dim_account", dim_account(tables["stg_account"]),
-                    account_split(tables["stg_account"])[1])
-    write_dimension(warehouse, "dim_cards", dim_cards(tables["stg_cards"]),
-                    cards_split(tables["stg_cards"])[1])
-    warehouse.overwrite(fact_split(tables["stg_transactions"])[1], "fact_transactions_quarantine")
-    warehouse.overwrite(fact_transactions(tables["stg_transactions"]), "fact_transactions")
+    # The three dimensions are independent: submit their jobs together so small
+    # stages share the cluster.  The fact starts only once all three are written.
+    dims = [
+        ("dim_customer", dim_customer(tables["stg_customer"]), customer_split(tables["stg_customer"])[1]),
+        ("dim_account", dim_account(tables["stg_account"]), account_split(tables["stg_account"])[1]),
+        ("dim_cards", dim_cards(tables["stg_cards"]), cards_split(tables["stg_cards"])[1]),
+    ]
+    run_together([lambda d=d: write_dimension(warehouse, *d) for d in dims])
+    run_together([
+        lambda: warehouse.overwrite(fact_split(tables["stg_transactions"])[1], "fact_transactions_quarantine"),
+        lambda: warehouse.overwrite(fact_transactions(tables["stg_transactions"]), "fact_transactions"),
+    ])
     return target_sizes(warehouse)
 
 
+def run_together(tasks: list) -> list:
+    """Run independent Spark actions from separate driver threads (the
+    scheduler interleaves their stages); re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def target_sizes(warehouse: Warehouse) -> DataFrame:
     parts = []
     for name in TARGETS:

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+LOG_SCHEMA = "seq long, version string, note string"
+
+
 class Warehouse:
     """Parquet tables below ``root``; each table has versioned folders."""
 
@@ -34,7 +37,7 @@ class Warehouse:
         if name in self._known:
             return self._known[name]
         try:
-            log = self.spark.read.schema("seq long, version string").json(self._log(name))
+            log = self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
             row = log.orderBy(F.col("seq").desc()).select("version").first()
         except Exception:
             return None
@@ -52,20 +55,30 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def _commit(self, name: str, version: str) -> None:
+    def _commit(self, name: str, version: str, note: str | None = None) -> None:
         seq = time.time_ns()
-        (self.spark.createDataFrame([(seq, version)], "seq long, version string").coalesce(1)
+        (self.spark.createDataFrame([(seq, version, note)], LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log(name)))
         self._known[name] = version
 
-    def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``name``, commit it, return it read back."""
+    def notes(self, name: str) -> list[str]:
+        """Notes committed with the versions of ``name``, oldest first."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
+        except Exception:
+            return []
+        return [r["note"] for r in log.orderBy("seq").collect() if r["note"] is not None]
+
+    def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                  note: str | None = None) -> DataFrame:
+        """Write ``df`` as a new version of ``name``, commit it (with an
+        optional note, such as the load it reflects), return it read back."""
         version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/{version}")
-        self._commit(name, version)
+        self._commit(name, version, note)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

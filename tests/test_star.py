@@ -137,3 +137,16 @@ def test_merge_refuses_earlier_date_and_replaces_same_day(spark):
 def test_card_reports(spark, medium, con):
     assert_same(star.run_card_renewals_per_load(spark, medium), con, star.CARD_RENEWALS_PER_LOAD_SQL)
     assert_same(star.run_expired_active_cards(spark, medium), con, star.EXPIRED_ACTIVE_CARDS_SQL)
+
+
+def test_fact_upsert_resumes_without_reapplying(spark, medium, tmp_path):
+    from ledgerloom.sources.warehouse import Warehouse
+    stg = read_table(spark, medium, "stg_transactions")
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    first_two = stg.filter(F.col("load_date") < F.lit(dt.date(2025, 3, 21)))
+    star.upsert_fact_loads(warehouse, first_two)
+    assert len(warehouse.notes("fact_transactions")) == 2
+    resumed = Warehouse(spark, str(tmp_path / "wh"))
+    out = star.upsert_fact_loads(resumed, stg)
+    assert len(resumed.notes("fact_transactions")) == 3
+    assert sorted(out.collect()) == sorted(star.fact_transactions(stg).collect())
