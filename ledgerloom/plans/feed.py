@@ -391,6 +391,19 @@ def run_cash_movements_by_txn_code(spark: SparkSession, base: str) -> DataFrame:
     return cash_movements_by_txn_code(run_card_movement_flags(spark, base))
 
 
+def card_spend_by_circuit(staged: DataFrame, txn_code: DataFrame, company_group: DataFrame,
+                          company_owner: DataFrame) -> DataFrame:
+    """Movements and posted spend per card circuit (from the company owner
+    lookup; NULL when the company has none) and year-month."""
+    enriched = enrich(staged, txn_code, company_group, company_owner)
+    return (enriched.groupBy(F.col("co_cir1").alias("id_cir"), period_key("tr_dt").alias("id_aamm"))
+            .agg(F.count(F.lit(1)).alias("n_mov"), exact_sum("jo_pstd_am").alias("va_spend")))
+
+
+def run_card_spend_by_circuit(spark: SparkSession, base: str) -> DataFrame:
+    return card_spend_by_circuit(stage_card_feed(read_raw_feed(spark, base)), **load_lookups(spark, base))
+
+
 # --------------------------------------------------------------------------- movement table
 
 # Raw columns the movement table takes beyond the staged ones.
@@ -660,3 +673,10 @@ WITH k AS (SELECT nullif({_t('co_sicc')}, '') AS co_sicc,
 SELECT co_sicc, id_aamm, count(*) AS n_mov, CAST(sum(jo_pstd_am) AS DECIMAL(25,2)) AS va_spend,
        count(DISTINCT id_car) AS n_cards
 FROM k GROUP BY ALL"""
+
+CARD_SPEND_BY_CIRCUIT_SQL = f"""
+WITH staged AS ({STAGED_FEED_SQL}),
+     own AS (SELECT DISTINCT {_t('ac_co_nr')} AS ac_co_nr, {_t('co_cir1')} AS co_cir1 FROM company_owner_lookup)
+SELECT own.co_cir1 AS id_cir, {_ID_AAMM_SQL} AS id_aamm, count(*) AS n_mov,
+       CAST(sum(jo_pstd_am) AS DECIMAL(25,2)) AS va_spend
+FROM staged s LEFT JOIN own ON s.ac_co_nr = own.ac_co_nr GROUP BY ALL"""

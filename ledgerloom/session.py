@@ -8,6 +8,7 @@ when an executor is lost.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,8 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
             # SparkContext appends a random child folder; use its parent.
             folder = current.rsplit("/", 1)[0]
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # A local session runs every task on this machine, so a local folder is
+        # shared storage; set it only because the session names none.
+        folder = tempfile.mkdtemp(prefix="ledgerloom-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -172,3 +172,7 @@ def test_mask_and_parse_edge_cases(spark):
 
 def test_spend_by_merchant_category(spark, medium, con):
     assert_same(feed.run_spend_by_merchant_category(spark, medium), con, feed.SPEND_BY_MERCHANT_CATEGORY_SQL)
+
+
+def test_card_spend_by_circuit(spark, medium, con):
+    assert_same(feed.run_card_spend_by_circuit(spark, medium), con, feed.CARD_SPEND_BY_CIRCUIT_SQL)
