@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 LOG_SCHEMA = "seq long, version string, note string"
@@ -29,6 +30,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         # Versions this object committed; other writers' versions come from the log.
         self._known: dict[str, str] = {}
+        # Schemas of tables this object wrote, so partition columns keep their
+        # types on read instead of types inferred from folder names.
+        self._schemas: dict = {}
 
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}/_versions"
@@ -52,8 +56,10 @@ class Warehouse:
             raise KeyError(f"table {name!r} does not exist in {self.root}")
         return f"{self.root}/{name}/{current}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        schema = schema or self._schemas.get(name)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(name))
 
     def _commit(self, name: str, version: str, note: str | None = None) -> None:
         seq = time.time_ns()
@@ -79,6 +85,10 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/{version}")
         self._commit(name, version, note)
+        if partition_by:
+            data = [f for f in df.schema if f.name not in partition_by]
+            parts = [df.schema[c] for c in partition_by]
+            self._schemas[name] = T.StructType(data + parts)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -176,3 +176,10 @@ def test_spend_by_merchant_category(spark, medium, con):
 
 def test_card_spend_by_circuit(spark, medium, con):
     assert_same(feed.run_card_spend_by_circuit(spark, medium), con, feed.CARD_SPEND_BY_CIRCUIT_SQL)
+
+
+def test_movement_table_written_partitioned_keeps_types(spark, medium):
+    moves = feed.run_card_movements(spark, medium)
+    assert [c for c, _ in feed.MOVEMENT_COLUMNS] == moves.columns
+    assert moves.schema["id_aamm"].dataType.simpleString() == "decimal(4,0)"
+    assert moves.schema["va_spe_rif"].dataType.simpleString() == "decimal(15,2)"

@@ -116,3 +116,10 @@ def test_catalog_rules(spark, medium):
 def test_learned_strategy_runs_enabled_rules(spark, medium):
     out = sc.run_dq_learned_strategy(spark, medium).collect()
     assert out and sorted(r["run_order"] for r in out) == list(range(1, len(out) + 1))
+
+
+def test_row_rules_share_one_scan(spark, medium):
+    stg = read_table(spark, medium, "stg_customer")
+    rules = sc.customer_rules() + [q.length_between("surname_length", "surname", 2, 40)]
+    plan = q.run_suite(stg, rules)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
