@@ -9,7 +9,6 @@ products, ``supplier`` with ``nation`` for suppliers and their countries.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

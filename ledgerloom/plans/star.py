@@ -18,11 +18,11 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cards import card_token, mask_pan_fixed
-from ledgerloom.functions.text import blank_to_null, full_name
+from ledgerloom.functions.text import full_name
 from ledgerloom.operators.scd2 import (as_of_view, load_dates, scd2_history, scd2_merge,
                                        split_load_conflicts)
 from ledgerloom.operators.upsert import (before_images, latest_per_key, merge_upsert,
@@ -240,7 +240,6 @@ def run_star_restart_same_load(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports
 
 def customer_changes_per_load(dim: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
     first = F.min("dt_start").over(Window.partitionBy("id_customer"))
     return (dim.withColumn("_first", first).groupBy("dt_start")
             .agg(F.count_if(F.col("dt_start") == F.col("_first")).alias("n_new"),
@@ -344,7 +343,6 @@ def run_star_fact_orphans(spark: SparkSession, base: str) -> DataFrame:
 def card_renewals_per_load(cards: DataFrame) -> DataFrame:
     """Per load date: new cards, renewed cards (a version whose expiry differs
     from the card's previous version) and other card changes."""
-    from pyspark.sql import Window
     w = Window.partitionBy("id_car").orderBy("dt_start")
     prev_exp = F.lag("dt_exp_date").over(w)
     first = F.lag("dt_start").over(w).isNull()

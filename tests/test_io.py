@@ -13,7 +13,6 @@ from ledgerloom.plans import feed, handoff, star, synthetic
 from ledgerloom.sources import mappings
 from ledgerloom.sources.files import read_delimited
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import feed_stream as fs
 from tests.compare import assert_same, duck
 
