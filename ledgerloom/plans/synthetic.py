@@ -23,6 +23,9 @@ CUSTOMER_DATA_RULES = {
     "registration_date": ColumnRule("date", dt.date(2020, 1, 1), dt.date(2024, 12, 31)),
 }
 SEED = 7
+# Column rules of the standalone customer table: unique ids in 1000..9999, so
+# at most 9,000 rows.
+CUSTOMER_TABLE_RULES = {"customer_id": ColumnRule("unique_int", 1000, 9999), **CUSTOMER_DATA_RULES}
 
 
 def generate_customer_data(stg_customer: DataFrame, seed: int = SEED) -> DataFrame:

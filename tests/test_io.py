@@ -146,3 +146,14 @@ def test_daily_staging_ignores_uncommitted_runs_and_skips_done_days(spark, mediu
     handoff.stage_day(raw, day, folder)
     assert handoff.read_daily_staging(spark, folder).count() == first
     assert handoff.completed_days(spark, folder) == [day]
+
+
+def test_generate_table_unique_ids_and_bounds(spark):
+    from ledgerloom.operators.generate import generate_table
+    rows = generate_table(spark, 9000, synthetic.CUSTOMER_TABLE_RULES, seed=7).collect()
+    ids = [r["customer_id"] for r in rows]
+    assert len(set(ids)) == 9000 and min(ids) == 1000 and max(ids) == 9999
+    again = generate_table(spark, 9000, synthetic.CUSTOMER_TABLE_RULES, seed=7)
+    assert set(again.collect()) == set(rows)
+    with pytest.raises(ValueError):
+        generate_table(spark, 9001, synthetic.CUSTOMER_TABLE_RULES, seed=7)
