@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import star
 from ledgerloom.plans.feed import stage_card_feed
-from ledgerloom.session import run_folder
+from ledgerloom.session import run_concurrently, run_folder
 from ledgerloom.sources.files import (read_delimited, read_delimited_text, read_parquet_tree,
                                       write_delimited, write_parquet)
 from ledgerloom.sources.tables import read_table
@@ -102,20 +102,18 @@ DAILY_COLUMNS = ["data_app", "ac_co_nr", "ac_intrl_id", "id_car", "co_car", "jo_
 def stage_day(raw: DataFrame, day: dt.date, folder: str) -> str:
     """Stage one day, [day 00:00, day+1 00:00), and commit it.
 
-    The rows are appended under their own run id; the run is committed by
-    appending (day, run id) to the day log only after the write succeeded.
+    The rows go to their own folder ``load_day=<day>/run_id=<run>``; the run is
+    committed by writing its day-log record only after the rows are complete.
     Readers take the latest committed run of each day, so a rerun of a day
-    replaces its earlier rows without deleting them, and a run that died
-    before committing is never read."""
+    replaces its earlier rows without deleting them, a run that died before
+    committing is never read, and concurrent runs never share an output folder."""
     spark = raw.sparkSession
-    run_id = uuid.uuid4().hex
+    run_id = f"r{uuid.uuid4().hex}"
     lo, hi = f"{day} 00:00:00", f"{day + dt.timedelta(days=1)} 00:00:00"
-    staged = (stage_card_feed(raw, lo, hi, hi_inclusive=False)
-              .withColumn("load_day", F.lit(day).cast("date")).withColumn("run_id", F.lit(run_id)))
-    staged.write.mode("append").partitionBy("load_day", "run_id").parquet(f"{folder}/stg_card_feed_daily")
-    (spark.createDataFrame([(day, run_id)], "load_day date, run_id string")
-     .withColumn("completed_at", F.current_timestamp())
-     .write.mode("append").parquet(f"{folder}/stg_card_feed_days"))
+    staged = stage_card_feed(raw, lo, hi, hi_inclusive=False)
+    staged.write.mode("errorifexists").parquet(f"{folder}/stg_card_feed_daily/load_day={day}/run_id={run_id}")
+    (spark.createDataFrame([(day,)], "load_day date").withColumn("completed_at", F.current_timestamp())
+     .write.mode("errorifexists").parquet(f"{folder}/stg_card_feed_days/run_id={run_id}"))
     return run_id
 
 
@@ -136,17 +134,21 @@ def completed_days(spark: SparkSession, folder: str) -> list[dt.date]:
     return sorted(r[0] for r in log.select("load_day").distinct().collect())
 
 
+# Days of a backfill staged at the same time.
+PARALLEL_DAYS = 4
+
+
 def card_feed_daily_append(raw: DataFrame, folder: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY,
-                           rerun: dt.date | None = dt.date(2025, 3, 10)) -> DataFrame:
+                           rerun: dt.date | None = dt.date(2025, 3, 10),
+                           parallel_days: int = PARALLEL_DAYS) -> DataFrame:
     """Stage every day of the period not yet completed, then run ``rerun``
-    again as after a stop; return the committed staging table."""
+    again as after a stop; return the committed staging table.  Days are
+    independent (each commits its own run), so a backfill stages up to
+    ``parallel_days`` of them at once."""
     spark = raw.sparkSession
     done = set(completed_days(spark, folder))
-    day = first
-    while day <= last:
-        if day not in done:
-            stage_day(raw, day, folder)
-        day += dt.timedelta(days=1)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    run_concurrently([lambda d=d: stage_day(raw, d, folder) for d in days if d not in done], parallel_days)
     if rerun is not None:
         stage_day(raw, rerun, folder)
     return read_daily_staging(spark, folder).select(*DAILY_COLUMNS)

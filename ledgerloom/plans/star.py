@@ -15,7 +15,6 @@ collapses its rows map-side, so no join or final aggregate task sees them all.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +26,7 @@ from ledgerloom.operators.scd2 import (as_of_view, load_dates, scd2_history, scd
                                        split_load_conflicts)
 from ledgerloom.operators.upsert import (before_images, latest_per_key, merge_upsert,
                                          undo_batch)
-from ledgerloom.session import run_folder
+from ledgerloom.session import run_concurrently, run_folder
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -211,7 +210,7 @@ def undo_last_load(stg_transactions: DataFrame, warehouse: Warehouse | None = No
     batch = clean.filter(F.col("load_date") == F.lit(last)).select(key, *tracked)
     before = before_images(prior, batch, [key])
     if warehouse is not None:
-        before, after = run_together([
+        before, after = run_concurrently([
             lambda: warehouse.overwrite(before_images(prior, batch, [key]), "fact_before_images"),
             lambda: warehouse.overwrite(merge_upsert(prior, batch, [key]), "fact_transactions")])
         return warehouse.overwrite(undo_batch(after, before, batch, [key]), "fact_transactions_undone")
@@ -393,20 +392,14 @@ def load_star_schema(spark: SparkSession, base: str, warehouse: Warehouse) -> Da
         ("dim_account", dim_account(tables["stg_account"]), account_split(tables["stg_account"])[1]),
         ("dim_cards", dim_cards(tables["stg_cards"]), cards_split(tables["stg_cards"])[1]),
     ]
-    run_together([lambda d=d: write_dimension(warehouse, *d) for d in dims])
-    run_together([
+    run_concurrently([lambda d=d: write_dimension(warehouse, *d) for d in dims])
+    run_concurrently([
         lambda: warehouse.overwrite(fact_split(tables["stg_transactions"])[1], "fact_transactions_quarantine"),
         lambda: warehouse.overwrite(fact_transactions(tables["stg_transactions"]), "fact_transactions"),
     ])
     return target_sizes(warehouse)
 
 
-def run_together(tasks: list) -> list:
-    """Run independent Spark actions from separate driver threads (the
-    scheduler interleaves their stages); re-raise the first failure."""
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        return [f.result() for f in [pool.submit(t) for t in tasks]]
-
 
 def target_sizes(warehouse: Warehouse) -> DataFrame:
     parts = []

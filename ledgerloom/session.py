@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/ledgerloom/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: list, max_workers: int | None = None) -> list:
+    """Run independent Spark actions from separate driver threads, at most
+    ``max_workers`` at a time; the scheduler interleaves their stages so small
+    jobs share the cluster.  Results keep the order of ``tasks``; the first
+    failure is re-raised."""
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]

@@ -139,9 +139,8 @@ def test_daily_staging_ignores_uncommitted_runs_and_skips_done_days(spark, mediu
     handoff.stage_day(raw, day, folder)
     first = handoff.read_daily_staging(spark, folder).count()
     # Rows of a run that died before committing: written, never logged.
-    orphan = (feed.stage_card_feed(raw, "2025-03-05 00:00:00", "2025-03-06 00:00:00", hi_inclusive=False)
-              .withColumn("load_day", F.lit(day).cast("date")).withColumn("run_id", F.lit("crashed")))
-    orphan.write.mode("append").partitionBy("load_day", "run_id").parquet(f"{folder}/stg_card_feed_daily")
+    orphan = feed.stage_card_feed(raw, "2025-03-05 00:00:00", "2025-03-06 00:00:00", hi_inclusive=False)
+    orphan.write.parquet(f"{folder}/stg_card_feed_daily/load_day={day}/run_id=rcrashed")
     assert handoff.read_daily_staging(spark, folder).count() == first
     handoff.stage_day(raw, day, folder)
     assert handoff.read_daily_staging(spark, folder).count() == first
