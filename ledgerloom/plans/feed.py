@@ -13,7 +13,9 @@ large share of the rows is collapsed before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cards import card_digest, card_token, mask_pan
@@ -25,6 +27,8 @@ from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.session import run_folder
 
+LOG = logging.getLogger(__name__)
+
 # Default extract window, inclusive at both ends.
 WINDOW_LO = "2025-03-01 00:00:00"
 WINDOW_HI = "2025-03-21 23:59:59"
@@ -130,10 +134,15 @@ def stage_card_feed(raw: DataFrame, lo: str = WINDOW_LO, hi: str = WINDOW_HI,
 
 
 def append_staged(staged: DataFrame, warehouse: Warehouse, table: str = "stg_card_feed") -> DataFrame:
-    """Append staged rows to the staging table; refuses frames with a clear number."""
+    """Append staged rows to the staging table; refuses frames with a clear
+    number.  The appended row count is observed during the write itself and
+    logged, so no second job recounts the rows."""
     if "jo_pstg_id" in staged.columns:
         raise ValueError("staged rows must not carry the clear card number")
-    return warehouse.append(staged, table)
+    observed = Observation("staged_rows")
+    out = warehouse.append(staged.observe(observed, F.count(F.lit(1)).alias("rows")), table)
+    LOG.info("appended %s staged rows to %s", observed.get["rows"], table)
+    return out
 
 
 def run_stage_card_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -475,7 +484,11 @@ def run_card_movements(spark: SparkSession, base: str) -> DataFrame:
                              extra_columns=MOVEMENT_RAW_COLUMNS)
     movements = card_movements(staged, **load_lookups(spark, base))
     warehouse = Warehouse(spark, run_folder(spark, "card_movements"))
-    return warehouse.append(movements, "card_movements", partition_by=["id_aamm"])
+    observed = Observation("movement_rows")
+    out = warehouse.append(movements.observe(observed, F.count(F.lit(1)).alias("rows")), "card_movements",
+                           partition_by=["id_aamm"])
+    LOG.info("loaded %s movements", observed.get["rows"])
+    return out
 
 
 # --------------------------------------------------------------------------- merchant categories
