@@ -162,6 +162,29 @@ def orphan_counts(child: DataFrame, parent: DataFrame, refs: list[tuple[Column,
     return joined.groupBy(*by).agg(*aggs) if by else joined.agg(*aggs)
 
 
+def orphan_counts_many(child: DataFrame, checks: list[tuple[str, DataFrame, Column, Column]],
+                       by: list[str] | None = None) -> DataFrame:
+    """Several single-column references of one child table, checked off one
+    scan: the child is counted once per distinct combination of all its
+    references, and each check left-joins that reduced table to its parent's
+    distinct keys.  Returns (rule, by..., failed_count, total_count)."""
+    by = by or []
+    keys = [f"_k{i}" for i in range(len(checks))]
+    counted = (child.select(*by, *[c.alias(k) for (_, _, c, _), k in zip(checks, keys)])
+               .groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_n")))
+    parts = []
+    for (rule, parent, _, p), k in zip(checks, keys):
+        parents = parent.select(*by, p.alias(k)).distinct().withColumn("_hit", F.lit(True))
+        joined = counted.join(parents, by + [k], "left")
+        orphan = F.col(k).isNotNull() & F.col("_hit").isNull()
+        aggs = [F.lit(rule).alias("rule"),
+                F.coalesce(F.sum(F.when(orphan, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint")
+                .alias("failed_count"),
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_count")]
+        parts.append(joined.groupBy(*by).agg(*aggs) if by else joined.agg(*aggs))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def foreign_key_result(rule: str, column_name: str, counts: DataFrame,
                        by: list[str] | None = None, dimension: str = CONSISTENCY) -> DataFrame:
     by = by or []

@@ -237,20 +237,22 @@ def validate_staging(stg_customer: DataFrame, stg_account: DataFrame, stg_acc_cu
                                        q.complete("transaction_amount_complete", "amount")], by),
     ]
     col = F.col
-    fks = [
-        ("acc_cust_customer_fk", stg_acc_cust, stg_customer, col("customer_id"), col("customer_id")),
-        ("acc_cust_account_fk", stg_acc_cust, stg_account, col("account_id"), col("account_id")),
-        ("card_account_fk", stg_cards, stg_account, col("account_id"), col("account_id")),
-        ("card_customer_fk", stg_cards, stg_customer, col("customer_id"), col("customer_id")),
-        ("transaction_card_fk", stg_transactions, stg_cards, strip_ws("pan"), strip_ws("pan")),
-        ("transaction_account_fk", stg_transactions, stg_account, col("account_id"), col("account_id")),
-        ("transaction_customer_fk", stg_transactions, stg_customer, col("customer_id"), col("customer_id")),
-    ]
+    # Foreign keys grouped by child table: each child is scanned once.
+    fks = {
+        "acc_cust": (stg_acc_cust, [("acc_cust_customer_fk", stg_customer, col("customer_id"), col("customer_id")),
+                                    ("acc_cust_account_fk", stg_account, col("account_id"), col("account_id"))]),
+        "cards": (stg_cards, [("card_account_fk", stg_account, col("account_id"), col("account_id")),
+                              ("card_customer_fk", stg_customer, col("customer_id"), col("customer_id"))]),
+        "transactions": (stg_transactions, [
+            ("transaction_card_fk", stg_cards, strip_ws("pan"), strip_ws("pan")),
+            ("transaction_account_fk", stg_account, col("account_id"), col("account_id")),
+            ("transaction_customer_fk", stg_customer, col("customer_id"), col("customer_id"))]),
+    }
     parts = [s.select("rule", "load_date", "status", "failed_count", "total_count") for s in suites]
-    for rule, child, parent, c, p in fks:
-        counts = q.orphan_counts(child, parent, [(c, p)], by)
-        parts.append(q.foreign_key_result(rule, "", counts, by)
-                     .select("rule", "load_date", "status", "failed_count", "total_count"))
+    for child, checks in fks.values():
+        counts = q.orphan_counts_many(child, checks, by)
+        parts.append(counts.select("rule", "load_date", q.status_of(F.col("failed_count")).alias("status"),
+                                   "failed_count", "total_count"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
