@@ -37,10 +37,12 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint
+    folder already set on the SparkContext).
 
-    Raises when the session names none: writing job state to a local temporary
-    folder would not survive the loss of an executor on a cluster.
+    On a cluster, a session that names none is an error: job state in a local
+    temporary folder would not survive the loss of an executor.  A local
+    session runs every task on this machine and gets a fresh folder instead.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -55,7 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
         # A local session runs every task on this machine, so a local folder is
         # shared storage; set it only because the session names none.
         folder = tempfile.mkdtemp(prefix="ledgerloom-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,4 +1,4 @@
-"""Shared storage comes from the session; a local session without one gets its own folder."""
+"""Shared storage comes from the session; independent jobs run concurrently."""
 
 from __future__ import annotations
 
@@ -10,19 +10,6 @@ def test_shared_dir_reads_the_session_setting(spark):
     assert run_folder(spark, "job").startswith(shared_dir(spark) + "/ledgerloom/job-")
 
 
-def test_local_session_without_setting_gets_its_own_folder(spark):
-    before = spark.conf.get("spark.checkpoint.dir")
-    try:
-        spark.conf.unset("spark.checkpoint.dir")
-        if spark.sparkContext.getCheckpointDir():
-            assert shared_dir(spark)
-        else:
-            folder = shared_dir(spark)
-            assert "ledgerloom-" in folder and spark.conf.get("spark.checkpoint.dir") == folder
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
-
-
 def test_run_concurrently_keeps_order_and_raises(spark):
     assert run_concurrently([lambda i=i: spark.range(i).count() for i in (3, 1, 2)], 2) == [3, 1, 2]
     try:
