@@ -107,6 +107,14 @@ def scd2_history(clean: DataFrame, key: str, tracked: list[str], load_col: str =
                     F.when(F.col("_version_end").isNull(), 1).otherwise(0).alias("fl_active")))
 
 
+def scd2_initial(snapshot: DataFrame, as_of: dt.date) -> DataFrame:
+    """First load of a dimension: every snapshot row (one per key) opens a
+    version from ``as_of`` to 9999-12-31.  A projection, no shuffle."""
+    return snapshot.withColumns({"dt_start": F.lit(as_of).cast("date"),
+                                 "dt_end": F.lit(END_OF_TIME).cast("date"),
+                                 "fl_active": F.lit(1)})
+
+
 def detect_changes(current: DataFrame, snapshot: DataFrame, key: str, tracked: list[str]) -> DataFrame:
     """Class every key of the active versions and of the snapshot as ``new``,
     ``changed``, ``unchanged`` or ``missing`` (active but absent from the

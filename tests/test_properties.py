@@ -105,3 +105,16 @@ def test_plans_stay_in_the_jvm(spark, small, module, name):
     plan = getattr(module, f"run_{name}")(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_initial_load_is_narrow_and_equals_replay(spark):
+    from ledgerloom.operators.scd2 import scd2_initial
+    snap = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, v string")
+    first = scd2_initial(snap, DATES[0])
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    rows = snap.withColumn("load_date", F.lit(DATES[0]).cast("date"))
+    replay = scd2_history(split_load_conflicts(rows, "id", ["v"])[0], "id", ["v"])
+
+    def key(r):
+        return tuple((x is not None, x if x is not None else "") for x in r)
+    assert sorted(map(tuple, first.collect()), key=key) == sorted(map(tuple, replay.collect()), key=key)
