@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,3 +55,14 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
 def fold(key: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of the key's decimal text modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def keep_rows(rows: DataFrame, kept: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows whose key and text digest (``text_sha256``) are in ``kept``, each pair
+    once even if the row repeats.  A null text counts as empty."""
+    at = lambda: F.coalesce(F.col(key), F.lit(-(1 << 63))).alias("_key")
+    wanted = kept.select(at(), F.col("text_sha256").alias("_digest")).distinct()
+    keyed = rows.withColumn("_key", at()).withColumn("_digest", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    same = Window.partitionBy("_key", "_digest").orderBy("_key")
+    return (keyed.join(wanted, ["_key", "_digest"]).withColumn("_copy", F.row_number().over(same))
+            .where(F.col("_copy") == 1).select(*rows.columns))
