@@ -89,8 +89,9 @@ def mine_voters(sample: DataFrame, max_voters: int) -> list[str]:
     return [row["signal"] for row in found.collect()]
 
 
-def posterior_labels(votes: np.ndarray, steps: int = 25) -> np.ndarray:
-    """Probability that each row is toxic, from a 0/1 matrix of votes.
+def posterior_labels(votes: np.ndarray, rows: np.ndarray, steps: int = 25) -> np.ndarray:
+    """Probability that a document is toxic, per distinct row of a 0/1 matrix of votes;
+    ``rows`` says how many documents voted that way.
 
     Expectation maximisation over each column's firing rates in both classes, begun
     from the first column, the human label.  Voters that agree beyond what the class
@@ -98,12 +99,12 @@ def posterior_labels(votes: np.ndarray, steps: int = 25) -> np.ndarray:
     posterior = 0.02 + 0.96 * votes[:, 0]
     weight = np.ones(votes.shape[1])
     for step in range(steps):
-        prior = np.clip(posterior.mean(), 1e-4, 1 - 1e-4)
-        fires = [(votes.T @ p + 0.1) / (p.sum() + 1) for p in (posterior, 1 - posterior)]
+        prior = np.clip(rows @ posterior / rows.sum(), 1e-4, 1 - 1e-4)
+        fires = [(votes.T @ p + 0.1) / (p.sum() + 1) for p in (rows * posterior, rows * (1 - posterior))]
         if step == steps // 2:
             rest = votes - np.outer(posterior, fires[0]) - np.outer(1 - posterior, fires[1])
-            spread = np.sqrt((rest ** 2).mean(axis=0)) + 1e-9
-            related = np.abs(rest.T @ rest) / len(rest) / np.outer(spread, spread)
+            spread = np.sqrt(rows @ rest ** 2 / rows.sum()) + 1e-9
+            related = np.abs(rest.T @ (rest * rows[:, None])) / rows.sum() / np.outer(spread, spread)
             weight = 1 / np.maximum(np.where(related > 0.1, related, 0).sum(axis=0), 1)
         present = np.log(fires[0] / fires[1]) * weight
         absent = np.log((1 - fires[0]) / (1 - fires[1])) * weight
@@ -112,15 +113,16 @@ def posterior_labels(votes: np.ndarray, steps: int = 25) -> np.ndarray:
     return posterior
 
 
-def fit_linear(hits: np.ndarray, labels: np.ndarray, penalty: float = 0.03, steps: int = 30) -> np.ndarray:
-    """Logistic regression on soft labels by Newton steps; the last weight is the intercept."""
-    rows = np.column_stack([hits, np.ones(len(hits))])
+def fit_linear(hits: np.ndarray, labels: np.ndarray, rows: np.ndarray, penalty: float = 0.03, steps: int = 30) -> np.ndarray:
+    """Logistic regression on soft labels by Newton steps, each row counted ``rows``
+    times; the last weight is the intercept."""
+    x = np.column_stack([hits, np.ones(len(hits))])
     ridge = np.diag([penalty] * hits.shape[1] + [1e-3])
-    w = np.zeros(rows.shape[1])
+    w = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-        slope = rows.T @ (labels - p) - ridge @ w
-        curve = (rows * (p * (1 - p) + 1e-6)[:, None]).T @ rows + ridge
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (rows * (labels - p)) - ridge @ w
+        curve = (x * (rows * (p * (1 - p) + 1e-6))[:, None]).T @ x + ridge
         move = np.linalg.solve(curve, slope)
         w = w + move * min(1, 4 / (np.abs(move).max() + 1e-9))
         if np.abs(move).max() < 1e-4:
@@ -143,12 +145,14 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "
     blank = sample.sparkSession.sparkContext.broadcast(ToxicityModel(dict.fromkeys(voters, 0.0), 0.0))
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([blank.value.hits(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
-
-    found = sample.select("toxic", arrow_column(count, "array<double>", F.col("text")).alias("hits")).toPandas()
-    hits = np.array(found["hits"].tolist())
-    votes = np.column_stack([found["toxic"].to_numpy(), hits > 0]).astype(float)
-    *weights, intercept = fit_linear(hits, posterior_labels(votes)).tolist()
+        return pa.array([blank.value.hits(t).astype(np.uint8).tobytes() for t in texts.to_pylist()], pa.binary())
+
+    # Most documents match no voter, so the driver gets far fewer rows than the sample has.
+    found = (sample.select("toxic", arrow_column(count, "binary", F.col("text")).alias("hits"))
+             .groupBy("toxic", "hits").agg(F.count("*").alias("rows")).toPandas())
+    hits = np.frombuffer(b"".join(found["hits"]), np.uint8).reshape(len(found), -1).astype(float)
+    votes, rows = np.column_stack([found["toxic"].to_numpy(), hits > 0]).astype(float), found["rows"].to_numpy(float)
+    *weights, intercept = fit_linear(hits, posterior_labels(votes, rows), rows).tolist()
     return ToxicityModel(dict(zip(voters, weights)), intercept)
 
 
