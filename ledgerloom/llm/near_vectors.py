@@ -160,7 +160,7 @@ def link_near_vectors(rows: DataFrame, folder: str, key: str = "vec_id", vector:
 
     kinds = sequence.groupBy("block").agg(F.first("label").alias("label"), F.first("size").alias("size"))
     spans = sequence.select("block", "unit").mapInArrow(boxes, "block long, low array<double>, high array<double>")
-    limits = [f(F.col(side)[k]).alias(f"{side}_{k}") for side, f in (("low", F.min), ("high", F.max)) for k in range(DIRECTIONS)]
+    limits = [f(F.get(F.col(side), F.lit(k))).alias(f"{side}_{k}") for side, f in (("low", F.min), ("high", F.max)) for k in range(DIRECTIONS)]
     spans = spans.groupBy("block").agg(*limits).join(kinds, "block")
     # An interval meets those that share a cell with it along the first direction.
     first = F.sequence(F.floor(F.col("low_0") / width), F.floor(F.col("high_0") / width + 1))
