@@ -139,6 +139,13 @@ def run_suite(df: DataFrame, rules: list[Rule], by: list[str] | None = None) ->
                       F.col("_total").alias("total_count"))
 
 
+def join_present(rows: DataFrame, keys: DataFrame, on: list[str], refs: list[str]) -> DataFrame:
+    """Left join of ``rows`` to ``keys`` that leaves out rows with a NULL reference:
+    they match nothing and would all meet in one task."""
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in refs])
+    return rows.filter(present).join(keys, on, "left").unionByName(rows.filter(~present), allowMissingColumns=True)
+
+
 def orphan_counts(child: DataFrame, parent: DataFrame, refs: list[tuple[Column, Column]],
                   by: list[str] | None = None) -> DataFrame:
     """Child rows (per ``by`` group) whose non-NULL reference matches no parent.
@@ -154,7 +161,7 @@ def orphan_counts(child: DataFrame, parent: DataFrame, refs: list[tuple[Column,
                .groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_n")))
     parents = (parent.select(*by, *[p.alias(k) for (_, p), k in zip(refs, keys)]).distinct()
                .withColumn("_hit", F.lit(True)))
-    joined = counted.join(parents, by + keys, "left")
+    joined = join_present(counted, parents, by + keys, keys)
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     orphan = present & F.col("_hit").isNull()
     aggs = [F.coalesce(F.sum(F.when(orphan, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint").alias("failed_count"),
@@ -175,7 +182,7 @@ def orphan_counts_many(child: DataFrame, checks: list[tuple[str, DataFrame, Colu
     parts = []
     for (rule, parent, _, p), k in zip(checks, keys):
         parents = parent.select(*by, p.alias(k)).distinct().withColumn("_hit", F.lit(True))
-        joined = counted.join(parents, by + [k], "left")
+        joined = join_present(counted, parents, by + [k], [k])
         orphan = F.col(k).isNotNull() & F.col("_hit").isNull()
         aggs = [F.lit(rule).alias("rule"),
                 F.coalesce(F.sum(F.when(orphan, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint")
@@ -368,7 +375,3 @@ def run_learned(df: DataFrame, history: DataFrame, rules: list[Rule], likely: fl
              results[r.name]["status"], results[r.name]["failed_count"], results[r.name]["total_count"])
             for r, p in ordered if r.name in results]
     return df.sparkSession.createDataFrame(rows, LEARNED_SCHEMA)
-
-
-def results_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, RESULT_SCHEMA)

@@ -17,15 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import END_OF_TIME
 
 VALIDITY = ["dt_start", "dt_end", "fl_active"]
-# Distinct load dates are collected to the driver to number the loads; they
-# grow by one per load, not with the data.  Refuse absurd counts.
-MAX_LOADS = 100_000
 
 
 def _vals(tracked: list[str]) -> Column:
@@ -58,27 +55,26 @@ def split_load_conflicts(rows: DataFrame, key: str, tracked: list[str],
 
 def load_dates(rows: DataFrame, load_col: str = "load_date") -> list[dt.date]:
     """Distinct load dates, ascending (a short list: one entry per load)."""
-    dates = sorted(r[0] for r in rows.select(load_col).distinct().collect() if r[0] is not None)
-    if len(dates) > MAX_LOADS:
-        raise ValueError(f"{len(dates)} distinct load dates; expected at most {MAX_LOADS}")
-    return dates
+    return sorted(r[0] for r in rows.select(load_col).distinct().collect() if r[0] is not None)
 
 
-def _next_load_table(spark: SparkSession, dates: list[dt.date], load_col: str) -> DataFrame:
-    rows = [(d, i, dates[i + 1] if i + 1 < len(dates) else None) for i, d in enumerate(dates)]
-    return spark.createDataFrame(rows, f"{load_col} date, _idx int, _next_load date")
+def _next_load_table(loads: DataFrame, load_col: str) -> DataFrame:
+    """Every load date with its number and the date of the load after it."""
+    order = Window.orderBy(load_col)
+    return (loads.select(load_col).where(F.col(load_col).isNotNull()).distinct()
+            .withColumn("_idx", F.row_number().over(order)).withColumn("_next_load", F.lead(load_col).over(order)))
 
 
 def scd2_history(clean: DataFrame, key: str, tracked: list[str], load_col: str = "load_date",
-                 on_missing: str = "keep", dates: list[dt.date] | None = None) -> DataFrame:
+                 on_missing: str = "keep", loads: DataFrame | None = None) -> DataFrame:
     """Replay every load of ``clean`` (one row per key and load) in date order.
 
     A key opens a version at its first load and at every load whose tracked
     values differ from the version before.  With ``on_missing="keep"`` a key
     absent from a load keeps its active version; with ``"close"`` the first
     load it is absent from closes the version, and a later return opens a new
-    one.  Open versions end on 9999-12-31 with ``fl_active = 1``.  ``dates``
-    lists every load (default: the loads present in ``clean``); a load whose
+    one.  Open versions end on 9999-12-31 with ``fl_active = 1``.  ``loads``
+    has the date of every load (default: the loads present in ``clean``); a load whose
     rows were all quarantined still closes absent keys.
     """
     if on_missing not in ("keep", "close"):
@@ -87,9 +83,7 @@ def scd2_history(clean: DataFrame, key: str, tracked: list[str], load_col: str =
     vals = _vals(tracked)
     changed = ~vals.eqNullSafe(F.lag(vals).over(w))
     if on_missing == "close":
-        dates = dates if dates is not None else load_dates(clean, load_col)
-        loads = F.broadcast(_next_load_table(clean.sparkSession, dates, load_col))
-        clean = clean.join(loads, load_col)
+        clean = clean.join(_next_load_table(clean if loads is None else loads, load_col), load_col)
         gap = (F.col("_idx") - F.lag("_idx").over(w)) > 1
         starts = clean.withColumn("_start", changed | F.coalesce(gap, F.lit(False)))
         end_if_last = F.col("_next_load")

@@ -160,12 +160,14 @@ def reject_flags(kept: DataFrame) -> list[Column]:
 
 
 def quarantine_rejects(kept: DataFrame) -> DataFrame:
-    """Raw rows with a failed conversion, one row per failing column."""
+    """Raw rows with a failed conversion, one row per failing column.  Token and mask
+    stand in for the clear card number."""
     names = F.array(*[F.when(f, F.lit(c)) for f, c in zip(reject_flags(kept), CONVERTED_COLUMNS)])
     failing = F.filter(names, lambda x: x.isNotNull())
     return (kept.withColumn("failing", failing)
             .filter(F.size("failing") > 0)
-            .select(F.explode("failing").alias("column_name"), *kept.columns))
+            .select(F.explode("failing").alias("column_name"), card_token("jo_pstg_id").alias("id_car"),
+                    mask_pan("jo_pstg_id").alias("co_car"), *[c for c in kept.columns if c != "jo_pstg_id"]))
 
 
 def feed_rejects(raw: DataFrame) -> DataFrame:
@@ -189,6 +191,21 @@ def run_feed_rejects(spark: SparkSession, base: str) -> DataFrame:
             .select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rejected")))
 
 
+def account_cycle_balances(staged: DataFrame) -> DataFrame:
+    """Movements, net amount and running balance per account and statement cycle.  Rows
+    without a cycle date come first, so every balance of the account includes them."""
+    amount = F.coalesce("jo_pstd_am", F.lit(0))
+    cycles = (staged.filter(F.col("ac_intrl_id").isNotNull())
+              .groupBy("ac_intrl_id", F.to_date("sn_cyc_bgn_dt").alias("dt_cycle"))
+              .agg(F.count("*").alias("n_mov"), F.sum(amount).cast("decimal(25,2)").alias("va_net")))
+    so_far = Window.partitionBy("ac_intrl_id").orderBy(F.asc_nulls_first("dt_cycle")).rowsBetween(Window.unboundedPreceding, 0)
+    return cycles.withColumn("va_balance", F.sum("va_net").over(so_far).cast("decimal(25,2)"))
+
+
+def run_account_cycle_balances(spark: SparkSession, base: str) -> DataFrame:
+    return account_cycle_balances(stage_card_feed(read_raw_feed(spark, base)))
+
+
 # --------------------------------------------------------------------------- keys
 
 def movement_id(staged: DataFrame) -> Column:

@@ -16,10 +16,11 @@ from ledgerloom.session import run_concurrently, run_folder
 from ledgerloom.sources.files import (read_delimited, read_delimited_text, read_parquet_tree,
                                       write_delimited, write_parquet)
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Warehouse, read_if_present
 
 # Uploaded user files: ';'-separated, four text fields bound by position.
-USER_FILE_SCHEMA = "Username string, Identifier string, First_name string, Last_name string"
+USER_FILE_COLUMNS = ["Username", "Identifier", "First_name", "Last_name"]
+USER_FILE_HEADER = "Username; Identifier;First name;Last name"
 USER_FILE_SEPARATOR = ";"
 
 
@@ -34,7 +35,7 @@ def parse_users(raw_users: DataFrame) -> DataFrame:
 def ingest_users(spark: SparkSession, path: str, warehouse: Warehouse, table: str = "tb_user") -> DataFrame:
     """Read every uploaded file below ``path`` with the declared schema
     (headers and empty lines skipped) and overwrite the user table."""
-    users = parse_users(read_delimited(spark, path, USER_FILE_SCHEMA, sep=USER_FILE_SEPARATOR))
+    users = parse_users(read_delimited(spark, path, USER_FILE_COLUMNS, USER_FILE_SEPARATOR, USER_FILE_HEADER))
     return warehouse.overwrite(users, table)
 
 
@@ -78,8 +79,10 @@ def read_handoff_counts(spark: SparkSession, folder: str) -> DataFrame:
     telling targets apart by the folder each file sits in."""
     names = "|".join(HANDOFF_FOLDERS)
     files = read_parquet_tree(spark, folder).select(F.col("_metadata.file_path").alias("path"))
-    return (files.select(F.regexp_extract("path", f"/({names})/", 1).alias("table_name"))
-            .groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")))
+    counts = (files.select(F.regexp_extract("path", f"/({names})/", 1).alias("table_name"))
+              .groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")))
+    targets = spark.createDataFrame([(name,) for name in HANDOFF_FOLDERS], "table_name string")
+    return targets.join(counts, "table_name", "left").select("table_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 def read_handoff_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -119,19 +122,16 @@ def stage_day(raw: DataFrame, day: dt.date, folder: str) -> str:
 
 def read_daily_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table as committed: per day, the rows of its latest run.
-    The day log holds one row per run, so the semi join broadcasts it."""
+    """
     log = spark.read.parquet(f"{folder}/stg_card_feed_days")
     latest = log.groupBy("load_day").agg(F.max_by("run_id", "completed_at").alias("run_id"))
     table = spark.read.parquet(f"{folder}/stg_card_feed_daily")
-    return table.join(F.broadcast(latest), ["load_day", "run_id"], "left_semi")
+    return table.join(latest, ["load_day", "run_id"], "left_semi")
 
 
 def completed_days(spark: SparkSession, folder: str) -> list[dt.date]:
-    try:
-        log = spark.read.parquet(f"{folder}/stg_card_feed_days")
-    except Exception:
-        return []
-    return sorted(r[0] for r in log.select("load_day").distinct().collect())
+    log = read_if_present(lambda: spark.read.parquet(f"{folder}/stg_card_feed_days"))
+    return [] if log is None else sorted(r[0] for r in log.select("load_day").distinct().collect())
 
 
 # Days of a backfill staged at the same time.

@@ -231,7 +231,7 @@ def validate_staging(stg_customer: DataFrame, stg_account: DataFrame, stg_acc_cu
                                   q.complete("account_created_complete", "creation_date"),
                                   q.unique("account_code_unique", "account_code"),
                                   created_rule()], by),
-        q.run_suite(stg_cards, [q.complete("card_pan_complete", "pan"), q.unique("card_pan_unique", "pan"),
+        q.run_suite(stg_cards.withColumn("pan", strip_ws("pan")), [q.complete("card_pan_complete", "pan"), q.unique("card_pan_unique", "pan"),
                                 expiry_rule()], by),
         q.run_suite(stg_transactions, [q.primary_key("transaction_pk", "transaction_id"),
                                        q.complete("transaction_amount_complete", "amount")], by),
@@ -390,7 +390,7 @@ VALIDATE_STAGING_SQL = "\nUNION ALL\n".join([
     _per_load("account_code_unique", "count(*) - count(DISTINCT ROW(account_code))", "stg_account"),
     _per_load("account_created_before_load", "count(*) FILTER (WHERE creation_date > load_date)", "stg_account"),
     _per_load("card_pan_complete", "count(*) FILTER (WHERE pan IS NULL)", "stg_cards"),
-    _per_load("card_pan_unique", "count(*) - count(DISTINCT ROW(pan))", "stg_cards"),
+    _per_load("card_pan_unique", "count(*) - count(DISTINCT ROW(trim(pan, ' ' || chr(9))))", "stg_cards"),
     _per_load("card_expiry_after_load", "count(*) FILTER (WHERE expiration_date <= load_date)", "stg_cards"),
     _per_load("transaction_pk", "count(*) FILTER (WHERE transaction_id IS NULL) + count(*) "
               "- count(DISTINCT ROW(transaction_id))", "stg_transactions"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.cards import card_token, mask_pan_fixed
 from ledgerloom.functions.text import full_name
+from ledgerloom.operators.quality import join_present
 from ledgerloom.operators.scd2 import (as_of_view, load_dates, scd2_history, scd2_merge,
                                        split_load_conflicts)
 from ledgerloom.operators.upsert import (before_images, latest_per_key, merge_upsert,
@@ -105,8 +106,7 @@ def fact_split(stg_transactions: DataFrame):
 def dim_customer(stg_customer: DataFrame, on_missing: str = "keep") -> DataFrame:
     key, tracked = CUSTOMER
     clean, _ = customer_split(stg_customer)
-    dates = load_dates(stg_customer) if on_missing == "close" else None
-    return scd2_history(clean, key, tracked, on_missing=on_missing, dates=dates)
+    return scd2_history(clean, key, tracked, on_missing=on_missing, loads=stg_customer)
 
 
 def dim_account(stg_account: DataFrame) -> DataFrame:
@@ -168,7 +168,8 @@ def upsert_fact_loads(warehouse: Warehouse, stg_transactions: DataFrame,
     """Apply the staging loads not yet in the fact table, oldest first, each as
     an upsert on ``id_trx``.  Each load's result is committed as a new version
     of the fact, noting the load date, before the next is applied: lineage
-    stays short and a stopped run resumes with the first load not noted."""
+    stays short and a stopped run resumes with the first load not noted.  A load
+    older than the latest applied one is refused, as it would replace newer rows."""
     key, tracked = FACT
     clean, conflicts = fact_split(stg_transactions)
     warehouse.overwrite(conflicts, f"{table}_quarantine")
@@ -177,6 +178,8 @@ def upsert_fact_loads(warehouse: Warehouse, stg_transactions: DataFrame,
     pending = [d for d in load_dates(stg_transactions) if d.isoformat() not in done]
     if not pending:
         return warehouse.read(table)
+    if done and pending[0].isoformat() < max(done):
+        raise ValueError(f"load date {pending[0]} is earlier than the latest applied load {max(done)}")
     # The clean rows feed one batch per load; keep them instead of re-deriving
     # them per load (a lost block is recomputed from its lineage).
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
@@ -323,7 +326,8 @@ def star_fact_orphans(fact: DataFrame, customers: DataFrame, accounts: DataFrame
               ("fact_customer_fk", "id_customer", customers)]
     joined = refs
     for rule, col, dim in checks:
-        joined = joined.join(active(dim).select(col).distinct().withColumn(f"_hit_{col}", F.lit(True)), col, "left")
+        keys = active(dim).select(col).distinct().withColumn(f"_hit_{col}", F.lit(True))
+        joined = join_present(joined, keys, [col], [col])
     counts = joined.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_count"),
                         *[F.coalesce(F.sum(F.when(F.col(col).isNotNull() & F.col(f"_hit_{col}").isNull(),
                                                   F.col("n")).otherwise(0)), F.lit(0)).alias(rule)
@@ -370,6 +374,56 @@ def run_expired_active_cards(spark: SparkSession, base: str) -> DataFrame:
     return expired_active_cards(dim_cards(stg), stg)
 
 
+def load_changes(entity: str, rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """How each key of ``rows`` changed from the load before the latest one to the
+    latest: new, missing, changed (with the names of the changed columns), unchanged, or
+    in conflict if a load holds differing rows for it.  One aggregate, no join."""
+    days = [r[0] for r in rows.select("load_date").distinct().orderBy(F.desc("load_date")).limit(2).collect()]
+    last, before = (days + [None, None])[:2]
+    vals = F.struct(*tracked)
+    of = lambda day: F.when(F.col("load_date") == F.lit(day), vals)
+    found = (rows.filter(F.col(key).isNotNull() & F.col("load_date").isin([d for d in days])).groupBy(key)
+             .agg(F.min(of(last)).alias("new"), F.max(of(last)).alias("new_high"),
+                  F.min(of(before)).alias("old"), F.max(of(before)).alias("old_high")))
+    conflict = ~F.col("new").eqNullSafe(F.col("new_high")) | ~F.col("old").eqNullSafe(F.col("old_high"))
+    change = (F.when(conflict, "conflict").when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "missing")
+              .when(F.col("new").eqNullSafe(F.col("old")), "unchanged").otherwise("changed"))
+    differs = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c))
+                                        for c in sorted(tracked)]))
+    return found.select(F.lit(entity).alias("entity"), F.col(key).cast("string").alias("id"), change.alias("change"),
+                        F.when(change == "changed", differs).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+
+
+def run_load_changes(spark: SparkSession, base: str) -> DataFrame:
+    """New, changed, unchanged and missing customers, accounts and cards between the two
+    latest loads of each staging table."""
+    return (load_changes("customer", customer_rows(_stg(spark, base, "stg_customer")), *CUSTOMER)
+            .unionByName(load_changes("account", account_rows(_stg(spark, base, "stg_account")), *ACCOUNT))
+            .unionByName(load_changes("card", card_rows(_stg(spark, base, "stg_cards")), *CARDS)))
+
+
+def transaction_dates(stg_trx_dates: DataFrame) -> DataFrame:
+    """One date per transaction: from the latest load that gives it exactly one."""
+    day = F.col("transaction_date")
+    per_load = (stg_trx_dates.filter(day.isNotNull()).groupBy("transaction_id", "load_date")
+                .agg(F.min(day).alias("dt_trx"), F.max(day).alias("high")).filter(F.col("dt_trx") == F.col("high")))
+    return per_load.groupBy(F.col("transaction_id").alias("id_trx")).agg(F.max_by("dt_trx", "load_date").alias("dt_trx"))
+
+
+def fact_spend_by_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Transactions, reversals and exact net amount per month (yyMM) of the fact;
+    transactions without a date form one group."""
+    month = F.date_format("dt_trx", "yyMM").cast("decimal(4,0)")
+    return (fact.join(dates, "id_trx", "left").groupBy(month.alias("id_aamm"))
+            .agg(F.count("*").alias("n_trx"), F.count_if(F.col("fl_reversal") == 1).alias("n_reversal"),
+                 F.sum("va_amount").cast("decimal(25,2)").alias("va_net")))
+
+
+def run_fact_spend_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return fact_spend_by_month(fact_transactions(_stg(spark, base, "stg_transactions")),
+                               transaction_dates(_stg(spark, base, "stg_trx_dates")))
+
+
 # --------------------------------------------------------------------------- whole load
 
 TARGETS = ["dim_customer", "dim_account", "dim_cards", "fact_transactions"]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import quality as q
 from ledgerloom.operators.distribute import OutputRule, distribute
 from ledgerloom.operators.generate import ColumnRule, generate_columns
-from ledgerloom.operators.table_ops import enforce_unique
+from ledgerloom.operators.scd2 import split_load_conflicts
 from ledgerloom.plans.staging_checks import customer_rules, latest_load
 from ledgerloom.session import run_folder
+from ledgerloom.sources.files import write_parquet
 from ledgerloom.sources.tables import read_table
 
 # Column rules of the synthetic customer table.
@@ -56,12 +57,17 @@ def customer_outputs(stg_acc_cust: DataFrame) -> list[OutputRule]:
 
 
 def distribute_outputs(stg_customer: DataFrame, stg_acc_cust: DataFrame, folder: str) -> DataFrame:
-    """Validate the latest customer load (one row per customer id, ids
-    present), then fan it out to the configured outputs."""
+    """Validate the latest customer load (one row per customer id, ids present), then
+    fan it out to the configured outputs.  Rows without an id and rows that contradict
+    each other about a customer are written to ``rejected`` instead."""
     latest = latest_load(stg_customer)
     gate = {r["rule"]: r["status"] for r in q.run_suite(latest, customer_rules()[:2]).collect()}
-    validated = latest if all(s == "passed" for s in gate.values()) else \
-        enforce_unique(latest.filter(F.col("customer_id").isNotNull()), ["customer_id"])
+    validated = latest
+    if any(status != "passed" for status in gate.values()):
+        tracked = [c for c in latest.columns if c not in ("customer_id", "load_date")]
+        validated, conflicts = split_load_conflicts(latest.filter(F.col("customer_id").isNotNull()), "customer_id", tracked)
+        rejected = conflicts.select(*latest.columns).unionByName(latest.filter(F.col("customer_id").isNull()))
+        write_parquet(rejected, f"{folder}/rejected")
     return distribute(validated, customer_outputs(stg_acc_cust), folder)
 
 

@@ -1,9 +1,9 @@
-"""Delimited files, Parquet trees and catalog tables."""
+"""Delimited files and Parquet trees."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 # CSV dialect for hand-off files: RFC 4180 quoting (a quote inside a value is
 # doubled), header line, NULL as an empty field, '' as a quoted empty value,
@@ -12,18 +12,19 @@ HANDOFF_CSV = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ";",
-                   header: bool = True, quoting: bool = False) -> DataFrame:
-    """Delimited text files (every file below ``path``), fields bound to
-    ``schema`` by position.  Each file's first line is skipped when ``header``;
-    empty lines are skipped; missing trailing fields are NULL and extra fields
-    are dropped.  Without ``quoting`` a quote character is ordinary text, so a
-    line is split at every separator."""
-    reader = (spark.read.schema(schema).option("sep", sep).option("header", header)
-              .option("mode", "PERMISSIVE").option("recursiveFileLookup", "true"))
-    if not quoting:
-        reader = reader.option("quote", "")
-    return reader.csv(path)
+def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ";",
+                   header: str | None = None) -> DataFrame:
+    """Lines of the text files below ``path``, split at every ``sep`` and bound to
+    ``columns`` by position, all as text.
+
+    Lines equal to ``header`` and empty lines are skipped.  Field text is kept as it
+    is: empty fields stay empty and spaces stay.  Missing fields are NULL, further
+    fields are dropped."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).filter(F.col("value") != "")
+    if header is not None:
+        lines = lines.filter(F.col("value") != header)
+    fields = F.split("value", f"\\Q{sep}\\E", -1)
+    return lines.select(*[F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(columns)])
 
 
 def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -39,7 +40,7 @@ NO_VALUE = "\u0000"
 def read_delimited_text(spark: SparkSession, path: str) -> DataFrame:
     """Hand-off CSV read back with its header, every column as text: an empty
     field is NULL, a quoted empty value is ''."""
-    return spark.read.options(**{**HANDOFF_CSV, "nullValue": NO_VALUE, "emptyValue": ""}).csv(path)
+    return spark.read.options(**{**HANDOFF_CSV, "nullValue": NO_VALUE, "emptyValue": "", "multiLine": "true"}).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -53,13 +54,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
 def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
     """Parquet files anywhere below ``path``, nested folders included."""
     return spark.read.option("recursiveFileLookup", "true").parquet(path)
-
-
-def overwrite_table(df: DataFrame, name: str) -> None:
-    """Full refresh of a catalog table (replaces its previous content)."""
-    df.write.mode("overwrite").saveAsTable(name)
-
-
-def append_table(df: DataFrame, name: str) -> None:
-    """Add a batch to a catalog table."""
-    df.write.mode("append").saveAsTable(name)

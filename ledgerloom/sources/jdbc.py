@@ -36,8 +36,8 @@ def feed_extract_query(table: str, lo: str, hi: str) -> str:
     layout, which orders like time."""
     lo_text = lo.replace(" ", "-").replace(":", ".")
     hi_text = hi.replace(" ", "-").replace(":", ".")
-    return (f"(SELECT * FROM {table} WHERE TRIM(tc_updt_ts) >= '{lo_text}' "
-            f"AND TRIM(tc_updt_ts) <= '{hi_text}.999999') feed_window")
+    stamp = "TRIM(REPLACE(tc_updt_ts, '\t', ' '))"
+    return f"(SELECT * FROM {table} WHERE {stamp} >= '{lo_text}' AND {stamp} <= '{hi_text}.999999') feed_window"
 
 
 def extract_feed(spark: SparkSession, url: str, table: str, lo: str, hi: str,

@@ -16,9 +16,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     whatever the caller finally selects.
     """
     return spark.read.parquet(table_path(base, name))
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """All rows and columns of a catalog table."""
-    return spark.table(name)
-

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,17 @@ from pyspark.sql import types as T
 LOG_SCHEMA = "seq long, version string, note string"
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None if its path does not exist.  Any other
+    error is raised: a log that cannot be read is not an empty log."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Warehouse:
     """Parquet tables below ``root``; each table has versioned folders."""
 
@@ -34,17 +47,17 @@ class Warehouse:
         # types on read instead of types inferred from folder names.
         self._schemas: dict = {}
 
-    def _log(self, name: str) -> str:
+    def _log(self, name: str) -> DataFrame | None:
+        return read_if_present(lambda: self.spark.read.schema(LOG_SCHEMA).json(self._log_path(name)))
+
+    def _log_path(self, name: str) -> str:
         return f"{self.root}/{name}/_versions"
 
     def _current(self, name: str) -> str | None:
         if name in self._known:
             return self._known[name]
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
-            row = log.orderBy(F.col("seq").desc()).select("version").first()
-        except Exception:
-            return None
+        log = self._log(name)
+        row = log.orderBy(F.col("seq").desc()).select("version").first() if log is not None else None
         return row[0] if row else None
 
     def exists(self, name: str) -> bool:
@@ -64,14 +77,13 @@ class Warehouse:
     def _commit(self, name: str, version: str, note: str | None = None) -> None:
         seq = time.time_ns()
         (self.spark.createDataFrame([(seq, version, note)], LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._log(name)))
+         .write.mode("append").json(self._log_path(name)))
         self._known[name] = version
 
     def notes(self, name: str) -> list[str]:
         """Notes committed with the versions of ``name``, oldest first."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self._log(name))
-        except Exception:
+        log = self._log(name)
+        if log is None:
             return []
         return [r["note"] for r in log.orderBy("seq").collect() if r["note"] is not None]
 

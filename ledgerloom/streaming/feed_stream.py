@@ -93,9 +93,10 @@ def run_dq_feed_stream_monitor(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_results(spark: SparkSession, results: str) -> DataFrame:
-    """The monitor's results after its newest micro-batch."""
+    """The monitor's results after its newest micro-batch, one row per rule: a batch
+    replayed after a stop has written the same totals twice."""
     table = spark.read.parquet(results)
-    return table.filter(F.col("batch_id") == table.select(F.max("batch_id")).scalar()).drop("batch_id")
+    return table.filter(F.col("batch_id") == table.select(F.max("batch_id")).scalar()).drop("batch_id").dropDuplicates(["rule"])
 
 
 # --------------------------------------------------------------------------- DuckDB cross-checks

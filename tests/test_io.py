@@ -65,10 +65,11 @@ def test_read_delimited_positions(spark, tmp_path):
     # Made-up upload: header, padded fields, missing and extra fields, a quote.
     path = tmp_path / "users.csv"
     path.write_text("Username; Identifier;First name;Last name\nann;  12 ;Ann ;Lee\nbob;x1;Bob\n"
-                    'cy;7;C"y;D;extra\n\n')
-    rows = handoff.parse_users(read_delimited(spark, str(tmp_path), handoff.USER_FILE_SCHEMA)).collect()
+                    'cy;7;C"y;D;extra\n\n   \ndi;8;;E\n')
+    rows = handoff.parse_users(read_delimited(
+        spark, str(tmp_path), handoff.USER_FILE_COLUMNS, header=handoff.USER_FILE_HEADER)).collect()
     assert [tuple(r) for r in rows] == [(12, "ann", "Ann ", "Lee"), (None, "bob", "Bob", None),
-                                        (7, "cy", 'C"y', "D")]
+                                        (7, "cy", 'C"y', "D"), (None, "   ", None, None), (8, "di", "", "E")]
 
 
 MALFORMED = '<POWERMART><REPOSITORY NAME="R"><FOLDER NAME="F"><SOURCE NAME="S"><SOURCEFIELD NAME="a"'

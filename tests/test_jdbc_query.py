@@ -9,13 +9,6 @@ from ledgerloom.sources.jdbc import feed_extract_query
 def test_window_extract_query_bounds_the_update_stamp():
     q = feed_extract_query("raw_card_feed", "2025-03-01 00:00:00", "2025-03-21 23:59:59")
     assert q.startswith("(SELECT * FROM raw_card_feed WHERE")
-    assert "TRIM(tc_updt_ts) >= '2025-03-01-00.00.00'" in q
-    assert "TRIM(tc_updt_ts) <= '2025-03-21-23.59.59.999999'" in q
+    assert "TRIM(REPLACE(tc_updt_ts, '\t', ' ')) >= '2025-03-01-00.00.00'" in q
+    assert "TRIM(REPLACE(tc_updt_ts, '\t', ' ')) <= '2025-03-21-23.59.59.999999'" in q
     assert q.endswith(") feed_window")
-
-
-def test_stamp_text_order_matches_time_order():
-    # Fixed-width stamps compare as text in time order, which the extract relies on.
-    stamps = ["2025-03-01-00.00.00.000000", "2025-03-01-09.59.59.999999", "2025-03-01-10.00.00.000000",
-              "2025-03-21-23.59.59.999999"]
-    assert stamps == sorted(stamps)

@@ -39,7 +39,7 @@ def _laws(dim_rows):
 def test_scd2_laws_on_generated_snapshots(spark, rows, on_missing):
     df = spark.createDataFrame(rows, SCHEMA)
     clean, _ = split_load_conflicts(df, "id", ["v"])
-    dim = scd2_history(clean, "id", ["v"], on_missing=on_missing, dates=DATES)
+    dim = scd2_history(clean, "id", ["v"], on_missing=on_missing, loads=spark.createDataFrame([(d,) for d in DATES], "load_date date"))
     collected = dim.collect()
     _laws(collected)
     if on_missing == "keep":

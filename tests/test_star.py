@@ -103,7 +103,7 @@ def test_replay_equals_iterative_merges(spark, on_missing):
     clean, conflicts = split_load_conflicts(rows, "id", ["name", "age"])
     assert sorted(r["id"] for r in conflicts.collect()) == [6, 6, 6]
     replay = scd2_history(clean, "id", ["name", "age"], on_missing=on_missing,
-                          dates=[D1, D2, D3])
+                          loads=spark.createDataFrame([(D1,), (D2,), (D3,)], "load_date date"))
     assert _versions(replay) == _versions(_iterative(spark, rows, on_missing))
 
 
@@ -119,7 +119,7 @@ def test_scd2_laws_and_cases(spark):
     assert [x for x in v if x[0] == 5] == [(5, "e", 40, D1, end, 1)]
     assert [x for x in v if x[0] == 6] == []
     assert [x for x in v if x[0] == 7] == [(7, "g", 20, D1, end, 1)]
-    closed = _versions(scd2_history(clean, "id", ["name", "age"], on_missing="close", dates=[D1, D2, D3]))
+    closed = _versions(scd2_history(clean, "id", ["name", "age"], on_missing="close", loads=spark.createDataFrame([(D1,), (D2,), (D3,)], "load_date date")))
     assert [x for x in closed if x[0] == 5] == [(5, "e", 40, D1, D2, 0), (5, "e", 40, D3, end, 1)]
     assert [x for x in closed if x[0] == 3] == [(3, "c", None, D1, D3, 0)]
 
