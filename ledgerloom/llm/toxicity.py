@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import BoundedCache, arrow_column, bounded_sample, fold
+from ledgerloom.session import run_folder
 from ledgerloom.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -71,20 +72,19 @@ def mine_voters(sample: DataFrame, max_voters: int) -> list[str]:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = {s for word in set(WORD.findall(text.lower())) if len(word) > 2 for s in signals(word)}
                 found[toxic].update(own)
-                found[toxic][""] += 1
                 if len(found[0]) + len(found[1]) > 1_000_000:
                     yield from out()
         yield from out()
 
-    of = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
+    clean, toxic = sample.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    if not toxic:
+        return []
+    of = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
     counted = (sample.mapInArrow(count, "toxic int, signal string, n long").groupBy("signal")
                .agg(of(1).alias("toxic"), of(0).alias("clean")))
-    totals = counted.where(F.col("signal") == "").first()
-    if not totals or not totals["toxic"]:
-        return []
-    rate = (F.col("toxic") + 0.5) / (totals["toxic"] + 1)
-    odds = rate / ((F.col("clean") + 0.5) / (totals["clean"] + 1))
-    found = (counted.where((F.col("signal") != "") & (F.col("toxic") >= max(3, totals["toxic"] // 100)) & (odds >= 12))
+    rate = (F.col("toxic") + 0.5) / (toxic + 1)
+    odds = rate / ((F.col("clean") + 0.5) / (clean + 1))
+    found = (counted.where((F.col("toxic") >= max(3, toxic // 100)) & (odds >= 12))
              .orderBy(F.desc(rate * F.log(odds)), "signal").limit(max_voters))
     return [row["signal"] for row in found.collect()]
 
@@ -167,10 +167,18 @@ def with_toxicity(rows: DataFrame, model: ToxicityModel, text: str = "text", sco
     return rows.withColumn(score, arrow_column(predict, "double", F.col(text)))
 
 
-def train_on_labels(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ToxicityModel:
-    """The model learned from three quarters of the labelled documents."""
-    labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 4) != 2).select("doc_id", "toxic")
-    return train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+def train_on_labels(spark: SparkSession, docs: DataFrame, sf_dir: str, max_documents: int = 20_000) -> ToxicityModel:
+    """The model learned from three quarters of the labelled documents, ``max_documents``
+    at most.
+
+    The sample is drawn from the labels, which bounds the broadcast; its texts are
+    written once, so that no text is shuffled and training reads ``docs`` once."""
+    labels = (read_table(spark, sf_dir, "labels").where((fold("doc_id", 4) != 2) & F.col("toxic").isin(0, 1))
+              .select("doc_id", "toxic").distinct())
+    chosen = F.broadcast(bounded_sample(labels, "doc_id", max_documents))
+    folder = run_folder(spark, "toxicity-sample")
+    docs.select("doc_id", "text").join(chosen, "doc_id").write.parquet(f"{folder}/labelled")
+    return train_toxicity_model(spark.read.parquet(f"{folder}/labelled"), max_documents=max_documents)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
