@@ -267,10 +267,30 @@ def summarize_results(results: DataFrame, threshold: float = 0.1) -> DataFrame:
 class Policy:
     """How a gate reacts to blocking failures.  With ``stop_on_first_failure``
     the non-blocking rules do not run once a blocking rule fails; with
-    ``execute_all_then_halt`` every rule runs, and the write is still halted."""
+    ``execute_all_then_halt`` every rule runs, and the write is still halted.
+    ``rules`` names the rules of a policy that is judged by ``judge_policies``."""
     name: str = "BLOCKING"
     stop_on_first_failure: bool = True
     execute_all_then_halt: bool = False
+    rules: tuple[str, ...] = ()
+
+
+POLICY_SCHEMA = "policy string, rule string, rule_no int, status string, failed_count bigint, halted boolean"
+
+
+def judge_policies(failures: dict[str, int], policies: list[Policy]) -> list[tuple]:
+    """One row per policy and rule from the failed rows per rule.  Each policy is judged
+    alone and halts if one of its rules failed; unless it executes all, the rules after
+    its first failure count as not run."""
+    rows = []
+    for policy in policies:
+        counts = [failures[rule] for rule in policy.rules]
+        first = next((i for i, n in enumerate(counts) if n), len(counts))
+        ran = len(counts) if policy.execute_all_then_halt else first + 1
+        for i, (rule, n) in enumerate(zip(policy.rules, counts)):
+            status = "not_run" if i >= ran else "failed" if n else "passed"
+            rows.append((policy.name, rule, i + 1, status, n if i < ran else None, first < len(counts)))
+    return rows
 
 
 GATE_SCHEMA = ("rule string, blocking boolean, status string, failed_count bigint, "

@@ -9,10 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.plans import star
 from ledgerloom.plans.feed import stage_card_feed
-from ledgerloom.session import run_concurrently, run_folder
+from ledgerloom.session import run_folder
 from ledgerloom.sources.files import (read_delimited, read_delimited_text, read_parquet_tree,
                                       write_delimited, write_parquet)
 from ledgerloom.sources.tables import read_table
@@ -102,30 +103,33 @@ LAST_DAY = dt.date(2025, 3, 21)
 DAILY_COLUMNS = ["data_app", "ac_co_nr", "ac_intrl_id", "id_car", "co_car", "jo_pstd_am", "tc_updt_ts", "tr_dt"]
 
 
-def stage_day(raw: DataFrame, day: dt.date, folder: str) -> str:
-    """Stage one day, [day 00:00, day+1 00:00), and commit it.
+def stage_days(raw: DataFrame, days: list[dt.date], folder: str) -> str:
+    """Stage the given days, each from midnight to midnight, in one pass over the raw
+    feed, and commit them.
 
-    The rows go to their own folder ``load_day=<day>/run_id=<run>``; the run is
-    committed by writing its day-log record only after the rows are complete.
-    Readers take the latest committed run of each day, so a rerun of a day
-    replaces its earlier rows without deleting them, a run that died before
-    committing is never read, and concurrent runs never share an output folder."""
+    The rows go to the run's own folder, split by day; the run is committed by
+    writing its day-log records only after the rows are complete.  Readers take
+    the latest committed run of each day, so a rerun of a day replaces its
+    earlier rows without deleting them, a run that died before committing is
+    never read, and concurrent runs never share an output folder."""
     spark = raw.sparkSession
     run_id = f"r{uuid.uuid4().hex}"
-    lo, hi = f"{day} 00:00:00", f"{day + dt.timedelta(days=1)} 00:00:00"
-    staged = stage_card_feed(raw, lo, hi, hi_inclusive=False)
-    staged.write.mode("errorifexists").parquet(f"{folder}/stg_card_feed_daily/load_day={day}/run_id={run_id}")
-    (spark.createDataFrame([(day,)], "load_day date").withColumn("completed_at", F.current_timestamp())
-     .write.mode("errorifexists").parquet(f"{folder}/stg_card_feed_days/run_id={run_id}"))
+    lo, hi = f"{min(days)} 00:00:00", f"{max(days) + dt.timedelta(days=1)} 00:00:00"
+    staged = stage_card_feed(raw, lo, hi, hi_inclusive=False).withColumn("load_day", F.to_date("tc_updt_ts"))
+    write_parquet(staged.filter(F.col("load_day").isin(days)), f"{folder}/stg_card_feed_daily/run_id={run_id}",
+                  partition_by=["load_day"])
+    log = spark.createDataFrame([(day,) for day in days], "load_day date").withColumn("completed_at", F.current_timestamp())
+    write_parquet(log, f"{folder}/stg_card_feed_days/run_id={run_id}")
     return run_id
 
 
-def read_daily_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging table as committed: per day, the rows of its latest run.
-    """
+def read_daily_staging(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """The staging table as committed: per day, the rows of its latest run.  With the
+    ``schema`` of a staged row, a table whose days are all empty can be read too."""
     log = spark.read.parquet(f"{folder}/stg_card_feed_days")
     latest = log.groupBy("load_day").agg(F.max_by("run_id", "completed_at").alias("run_id"))
-    table = spark.read.parquet(f"{folder}/stg_card_feed_daily")
+    fields = T.StructType([*schema]).add("run_id", "string").add("load_day", "date") if schema else None
+    table = (spark.read.schema(fields) if fields else spark.read).parquet(f"{folder}/stg_card_feed_daily")
     return table.join(latest, ["load_day", "run_id"], "left_semi")
 
 
@@ -134,24 +138,20 @@ def completed_days(spark: SparkSession, folder: str) -> list[dt.date]:
     return [] if log is None else sorted(r[0] for r in log.select("load_day").distinct().collect())
 
 
-# Days of a backfill staged at the same time.
-PARALLEL_DAYS = 4
-
-
 def card_feed_daily_append(raw: DataFrame, folder: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY,
-                           rerun: dt.date | None = dt.date(2025, 3, 10),
-                           parallel_days: int = PARALLEL_DAYS) -> DataFrame:
+                           rerun: dt.date | None = dt.date(2025, 3, 10)) -> DataFrame:
     """Stage every day of the period not yet completed, then run ``rerun``
-    again as after a stop; return the committed staging table.  Days are
-    independent (each commits its own run), so a backfill stages up to
-    ``parallel_days`` of them at once."""
+    again as after a stop; return the committed staging table.  A backfill of
+    many days reads the raw feed once."""
     spark = raw.sparkSession
     done = set(completed_days(spark, folder))
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    run_concurrently([lambda d=d: stage_day(raw, d, folder) for d in days if d not in done], parallel_days)
+    pending = [day for day in days if day not in done]
+    if pending:
+        stage_days(raw, pending, folder)
     if rerun is not None:
-        stage_day(raw, rerun, folder)
-    return read_daily_staging(spark, folder).select(*DAILY_COLUMNS)
+        stage_days(raw, [rerun], folder)
+    return read_daily_staging(spark, folder, stage_card_feed(raw).schema).select(*DAILY_COLUMNS)
 
 
 def run_card_feed_daily_append(spark: SparkSession, base: str) -> DataFrame:

@@ -7,9 +7,12 @@ table share one aggregate, and foreign keys use pre-aggregated anti joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cards import card_token, mask_pan_fixed
 from ledgerloom.functions.text import strip_ws
 from ledgerloom.operators import quality as q
 from ledgerloom.session import run_folder
@@ -268,6 +271,49 @@ def run_validate_staging(spark, base):
     return Warehouse(spark, run_folder(spark, "staging_validation")).overwrite(results, "staging_validation")
 
 
+POLICIES = [
+    q.Policy("cards", rules=("card_pan_complete", "card_account_fk", "card_expiry_after_load")),
+    q.Policy("accounts", rules=("account_created_complete", "account_created_before_load", "account_pk")),
+    q.Policy("customers", stop_on_first_failure=False, execute_all_then_halt=True,
+             rules=("customer_age_range", "customer_name_complete", "customer_pk")),
+]
+
+
+def dq_named_policies(tables: dict[str, DataFrame], warehouse: Warehouse,
+                      policies: list[q.Policy] | None = None) -> DataFrame:
+    """Judge the newest load of the staging tables by several policies and publish it, as
+    ``<table>_published``, only if none of them halts.
+
+    The rules share one aggregate per table, which costs less than running them one by
+    one.  Published tables carry card tokens and masks instead of card numbers."""
+    spark = warehouse.spark
+    newest = max((day for t in tables.values() if (day := t.agg(F.max("load_date")).first()[0])), default=None)
+    load = {name: t.filter(F.col("load_date") == F.lit(newest)) for name, t in tables.items()}
+    accounts, cards = load["stg_account"], load["stg_cards"].withColumn("pan", strip_ws("pan"))
+    orphans = q.orphan_counts(cards, accounts, [(F.col("account_id"), F.col("account_id"))])
+    results = [
+        q.run_suite(cards, [q.complete("card_pan_complete", "pan"), expiry_rule()]),
+        q.foreign_key_result("card_account_fk", "account_id", orphans),
+        q.run_suite(accounts, [q.complete("account_created_complete", "creation_date"), created_rule(),
+                               q.primary_key("account_pk", "account_id")]),
+        q.run_suite(load["stg_customer"], [age_range_rule(), q.complete("customer_name_complete", "name"),
+                                           q.primary_key("customer_pk", "customer_id")]),
+    ]
+    failures = {r["rule"]: r["failed_count"] for r in reduce(DataFrame.unionByName, results).collect()}
+    rows = q.judge_policies(failures, policies or POLICIES)
+    if not any(halted for *_, halted in rows):
+        for name, table in load.items():
+            if "pan" in table.columns:
+                table = table.withColumns({"id_car": card_token("pan"), "co_car": mask_pan_fixed("pan")}).drop("pan")
+            warehouse.overwrite(table, f"{name}_published")
+    return spark.createDataFrame(rows, q.POLICY_SCHEMA)
+
+
+def run_dq_named_policies(spark, base):
+    return dq_named_policies({n: _stg(spark, base, n) for n in STAGING_TABLES},
+                             Warehouse(spark, run_folder(spark, "dq_policies")))
+
+
 # --------------------------------------------------------------------------- DuckDB cross-checks
 
 def _result_sql(rule: str, dimension: str, column: str, failed: str, source: str) -> str:

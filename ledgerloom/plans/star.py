@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -165,37 +164,29 @@ def run_dim_customer_close_missing(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_fact_loads(warehouse: Warehouse, stg_transactions: DataFrame,
                       table: str = "fact_transactions") -> DataFrame:
-    """Apply the staging loads not yet in the fact table, oldest first, each as
-    an upsert on ``id_trx``.  Each load's result is committed as a new version
-    of the fact, noting the load date, before the next is applied: lineage
-    stays short and a stopped run resumes with the first load not noted.  A load
+    """Apply the staging loads not yet in the fact table as one upsert on ``id_trx``.
+
+    Only those loads are read.  The latest clean row per transaction wins, as if the
+    loads were applied one by one; the new version of the fact notes their dates.  A load
     older than the latest applied one is refused, as it would replace newer rows."""
     key, tracked = FACT
-    clean, conflicts = fact_split(stg_transactions)
-    warehouse.overwrite(conflicts, f"{table}_quarantine")
-    spark = stg_transactions.sparkSession
     done = set(warehouse.notes(table))
     pending = [d for d in load_dates(stg_transactions) if d.isoformat() not in done]
     if not pending:
         return warehouse.read(table)
     if done and pending[0].isoformat() < max(done):
         raise ValueError(f"load date {pending[0]} is earlier than the latest applied load {max(done)}")
-    # The clean rows feed one batch per load; keep them instead of re-deriving
-    # them per load (a lost block is recomputed from its lineage).
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        current = warehouse.read(table) if warehouse.exists(table) else spark.createDataFrame([], fact_schema())
-        for day in pending:
-            batch = clean.filter(F.col("load_date") == F.lit(day)).select(key, *tracked)
-            current = warehouse.overwrite(merge_upsert(current, batch, [key]), table, note=day.isoformat())
-    finally:
-        clean.unpersist()
-    return current
-
-
-def fact_schema() -> str:
-    return ("id_trx bigint, id_car string, id_account bigint, id_customer bigint, "
-            "va_amount decimal(15,2), fl_reversal int")
+    # Every pending load is newer than all applied ones.
+    clean, conflicts = fact_split(stg_transactions.filter(F.col("load_date") >= F.lit(pending[0])))
+    quarantine = f"{table}_quarantine"
+    if warehouse.exists(quarantine):
+        earlier = warehouse.read(quarantine).filter(F.col("load_date") < F.lit(pending[0]))
+        conflicts = earlier.unionByName(conflicts)
+    warehouse.overwrite(conflicts, quarantine)
+    rows = latest_per_key(clean, key).select(key, *tracked)
+    if warehouse.exists(table):
+        rows = merge_upsert(warehouse.read(table), rows, [key])
+    return warehouse.overwrite(rows, table, notes=[day.isoformat() for day in pending])
 
 
 def run_fact_transactions_load(spark: SparkSession, base: str) -> DataFrame:

@@ -74,9 +74,10 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(self.path(name))
 
-    def _commit(self, name: str, version: str, note: str | None = None) -> None:
+    def _commit(self, name: str, version: str, notes: list[str | None]) -> None:
         seq = time.time_ns()
-        (self.spark.createDataFrame([(seq, version, note)], LOG_SCHEMA).coalesce(1)
+        lines = [(seq + i, version, note) for i, note in enumerate(notes)]
+        (self.spark.createDataFrame(lines, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log_path(name)))
         self._known[name] = version
 
@@ -88,15 +89,15 @@ class Warehouse:
         return [r["note"] for r in log.orderBy("seq").collect() if r["note"] is not None]
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                  note: str | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``name``, commit it (with an
-        optional note, such as the load it reflects), return it read back."""
+                  notes: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as a new version of ``name``, commit it (with
+        optional notes, such as the loads it adds), return it read back."""
         version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/{version}")
-        self._commit(name, version, note)
+        self._commit(name, version, notes or [None])
         if partition_by:
             data = [f for f in df.schema if f.name not in partition_by]
             parts = [df.schema[c] for c in partition_by]

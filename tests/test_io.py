@@ -137,13 +137,13 @@ def test_daily_staging_ignores_uncommitted_runs_and_skips_done_days(spark, mediu
     raw = read_table(spark, medium, "raw_card_feed")
     folder = str(tmp_path / "daily")
     day = dt.date(2025, 3, 5)
-    handoff.stage_day(raw, day, folder)
+    handoff.stage_days(raw, [day], folder)
     first = handoff.read_daily_staging(spark, folder).count()
     # Rows of a run that died before committing: written, never logged.
     orphan = feed.stage_card_feed(raw, "2025-03-05 00:00:00", "2025-03-06 00:00:00", hi_inclusive=False)
-    orphan.write.parquet(f"{folder}/stg_card_feed_daily/load_day={day}/run_id=rcrashed")
+    orphan.write.parquet(f"{folder}/stg_card_feed_daily/run_id=rcrashed/load_day={day}")
     assert handoff.read_daily_staging(spark, folder).count() == first
-    handoff.stage_day(raw, day, folder)
+    handoff.stage_days(raw, [day], folder)
     assert handoff.read_daily_staging(spark, folder).count() == first
     assert handoff.completed_days(spark, folder) == [day]
 
