@@ -25,8 +25,10 @@ def profile_columns(table: DataFrame, name: str) -> DataFrame:
         text = isinstance(field.dataType, T.StringType)
         length = F.char_length(value) if text else F.lit(None).cast("int")
         blank = F.btrim(value, F.lit(" \t")) == "" if text else F.lit(False)
+        # A sketch is one binary buffer per column.  It skips empty text, hence the prefix.
+        sketch = F.hll_sketch_agg(F.concat(F.lit("="), value.cast("string")), 14)
         return F.struct(F.lit(field.name).alias("column_name"), F.count_if(value.isNull()).alias("n_null"),
-                        F.count_if(blank).alias("n_blank"), F.approx_count_distinct(value, 0.01).alias("n_distinct"),
+                        F.count_if(blank).alias("n_blank"), F.hll_sketch_estimate(sketch).alias("n_distinct"),
                         F.min(length).alias("min_length"), F.max(length).alias("max_length"))
 
     found = table.agg(F.count("*").alias("n_rows"), F.array(*map(profile, table.schema)).alias("columns"))

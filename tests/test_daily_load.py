@@ -92,7 +92,7 @@ def test_customers_linked_through_chains(spark, tmp_path):
 
 
 def test_column_profile(spark):
-    rows = spark.createDataFrame([(1, "a"), (1, " \t"), (None, ""), (2, None), (3, "é ")], "n int, `a.b` string")
+    rows = spark.createDataFrame([(1, "a"), (1, " \t"), (None, ""), (2, None), (3, "e\u0301 ")], "n int, `a.b` string")
     found = [tuple(r) for r in profiles.profile_columns(rows, "t").collect()]
     assert found == [("t", "n", 5, 1, 0, 3, None, None), ("t", "a.b", 5, 1, 2, 4, 0, 3)]
     assert [tuple(r)[2:] for r in profiles.profile_columns(rows.limit(0), "t").collect()] == [(0, 0, 0, 0, None, None)] * 2
