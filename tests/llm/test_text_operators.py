@@ -13,8 +13,9 @@ import numpy as np
 import pytest
 import tiktoken
 
-from ledgerloom.llm import (batches, byte_bpe, components, exact_dedup, language_id, lattice_score, licences, near_texts,
+from ledgerloom.llm import (batches, byte_bpe, exact_dedup, language_id, lattice_score, licences, near_texts,
                             near_vectors, packing, sharding, toxicity)
+from ledgerloom.operators import components
 from ledgerloom.sources.tables import read_table
 from tests.compare import assert_same, duck
 
