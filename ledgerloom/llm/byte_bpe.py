@@ -90,7 +90,7 @@ class PrefixEncoder:
                 key = (last[start], token)
                 apart = pairs.get(key)
                 if apart is None:
-                    if len(pairs) >= 250_000:
+                    if len(pairs) >= 600_000:
                         pairs.clear()
                     apart = pairs[key] = self.follows(*key)
                 if apart:
@@ -138,7 +138,7 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.encoder = PrefixEncoder(ranks)
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.parts = BoundedCache(self._part, limit=250_000)
+        self.parts = BoundedCache(self._part, limit=400_000)
 
     def _part(self, part: str) -> bytes:
         return np.array(self.encoder.encode(part.encode("utf-8", "replace")), "<u4").tobytes()
