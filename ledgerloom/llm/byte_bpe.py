@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -40,7 +42,11 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, ranks))
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.endings = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
+        self.pairs: dict[int, bool] = {}
         self.made_of: dict[int, tuple[int, int] | None] = {}
 
     def merge(self, data: bytes, keep: int = 1) -> list[int]:
@@ -82,27 +88,33 @@ class PrefixEncoder:
             else:
                 return True
 
-    def _last(self, data: bytes, last: list[int], end: int) -> int:
-        ranks, pairs = self.ranks, self.pairs
-        for start in range(max(0, end - self.longest), end):
-            token = ranks.get(data[start:end])
-            if token is not None:
-                key = (last[start], token)
+    def _grow(self, data: bytes, last: list[int]) -> Iterator[int]:
+        """Append the last token of each further prefix of ``data`` to ``last``, and
+        yield it.  The automaton names all tokens that end at a byte, longest first;
+        the answers of ``follows`` are remembered for the pairs met lately."""
+        pairs, width, end = self.pairs, len(self.tokens), len(last)
+        base = max(0, end - self.longest)
+        for at, (token, length) in self.endings.iter(data[base:].decode("latin-1")):
+            if base + at + 1 == end:
+                key = last[end - length] * width + token
                 apart = pairs.get(key)
                 if apart is None:
                     if len(pairs) >= 600_000:
                         pairs.clear()
-                    apart = pairs[key] = self.follows(*key)
+                    apart = pairs[key] = self.follows(last[end - length], token)
                 if apart:
-                    return token
-        raise ValueError("the rank table lacks a single byte")
+                    last.append(token)
+                    end += 1
+                    yield token
+        if end <= len(data):
+            raise ValueError("the rank table lacks a single byte")
 
     def extend(self, data: bytes, last: list[int]) -> list[int]:
         """Complete ``last``, which holds the last token of each shorter prefix of
         ``data`` and starts with -1 for the empty one.  Appending to an encoded text
         means calling this again with the longer data."""
-        for end in range(len(last), len(data) + 1):
-            last.append(self._last(data, last, end))
+        for _ in self._grow(data, last):
+            pass
         return last
 
     def edit(self, data: bytes, last: list[int], start: int, stop: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -111,9 +123,9 @@ class PrefixEncoder:
         old ones; everything after that is unchanged."""
         edited = data[:start] + new + data[stop:]
         shift, fresh, same = len(new) - (stop - start), last[:start + 1], 0
-        for end in range(start + 1, len(edited) + 1):
-            fresh.append(self._last(edited, fresh, end))
-            same = same + 1 if end > start + len(new) and fresh[end] == last[end - shift] else 0
+        for token in self._grow(edited, fresh):
+            end = len(fresh) - 1
+            same = same + 1 if end > start + len(new) and token == last[end - shift] else 0
             if same >= self.longest:
                 return edited, fresh + last[end - shift + 1:]
         return edited, fresh
