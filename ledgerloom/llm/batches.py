@@ -4,7 +4,7 @@ cache, and a bounded sample of rows for fitting a model."""
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,17 @@ def arrow_column(fn: Callable, return_type: str, *columns: Column) -> Column:
     return F.arrow_udf(fn, return_type).asNondeterministic()(*columns)
 
 
+def binary_array(values: Iterable[bytes]) -> pa.Array:
+    """An Arrow array of ``values``, taken one at a time: a batch of long texts is held
+    once, not as a list and again as an array."""
+    data, ends = bytearray(), [0]
+    for value in values:
+        data += value
+        ends.append(len(data))
+    offsets = pa.array(ends, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(data)])
+
+
 class BoundedCache(dict):
     """Maps a short piece of text to ``compute(piece)``.
 

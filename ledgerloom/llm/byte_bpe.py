@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import BoundedCache, arrow_column
+from ledgerloom.llm.batches import BoundedCache, arrow_column, binary_array
 from ledgerloom.sources.tables import read_table
 
 #: How the public rank files split a text before encoding each part on its own.
@@ -176,7 +176,7 @@ def with_token_ids(rows: DataFrame, rank_file: bytes, text: str = "text", ids: s
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder = text_encoder(shared.value)
-        return pa.array([encoder.encode(t or "") for t in texts.to_pylist()], pa.binary())
+        return binary_array(encoder.encode(t.as_py() or "") for t in texts)
 
     return rows.withColumn(ids, arrow_column(encode, "binary", F.col(text)))
 
@@ -187,11 +187,27 @@ def with_decoded_bytes(rows: DataFrame, rank_file: bytes, ids: str = "ids", deco
 
     def decode(packed: pa.Array) -> pa.Array:
         encoder = text_encoder(shared.value)
-        return pa.array([encoder.decode(p or b"") for p in packed.to_pylist()], pa.binary())
+        return binary_array(encoder.decode(p.as_py() or b"") for p in packed)
 
     return rows.withColumn(decoded, arrow_column(decode, "binary", F.col(ids)))
 
 
+def with_round_trip(rows: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids",
+                    decoded: str = "decoded") -> DataFrame:
+    """``with_token_ids`` followed by ``with_decoded_bytes`` in one pass, so that a task
+    keeps one Python process and one batch of texts in memory instead of two."""
+    shared = rows.sparkSession.sparkContext.broadcast(rank_file)
+
+    def code(texts: pa.Array) -> pa.Array:
+        encoder = text_encoder(shared.value)
+        packed = binary_array(encoder.encode(t.as_py() or "") for t in texts)
+        return pa.StructArray.from_arrays([packed, binary_array(encoder.decode(p.as_py()) for p in packed)],
+                                          ["ids", "decoded"])
+
+    coded = rows.withColumn(ids, arrow_column(code, "struct<ids: binary, decoded: binary>", F.col(text)))
+    return coded.withColumn(decoded, F.col(ids)["decoded"]).withColumn(ids, F.col(ids)["ids"])
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file, read on the Spark driver and sent to the tasks."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -202,6 +218,6 @@ def run_encode_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     """Token count and checksums of every document's ids and of the text decoded from them."""
     ranks = tokenizer_file(RANK_FILE, tokenizer_dir)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    coded = with_decoded_bytes(with_token_ids(docs, ranks).drop("text"), ranks)
-    return coded.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return with_round_trip(docs, ranks).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

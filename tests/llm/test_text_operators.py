@@ -108,8 +108,10 @@ def test_shards_are_even_and_computable(spark, odd_rows, tmp_path):
 def test_byte_bpe_equals_tiktoken(spark, odd_rows):
     raw = byte_bpe.tokenizer_file(byte_bpe.RANK_FILE)
     theirs = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(raw), special_tokens={})
-    coded = byte_bpe.with_decoded_bytes(byte_bpe.with_token_ids(odd_rows, raw), raw).collect()
-    for r in coded:
+    apart = byte_bpe.with_decoded_bytes(byte_bpe.with_token_ids(odd_rows, raw), raw)
+    together = byte_bpe.with_round_trip(odd_rows, raw)
+    assert together.columns == apart.columns
+    for r in apart.collect() + together.collect():
         assert np.frombuffer(r["ids"], "<u4").tolist() == theirs.encode_ordinary(r["text"] or "")
         assert bytes(r["decoded"]) == (r["text"] or "").encode()
 
