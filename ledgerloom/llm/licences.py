@@ -1,13 +1,20 @@
 """Licence scan of a file tree.
 
-Lines that speak of a licence, and licence files as a whole, are compared with
-standard notices by the cosine of their TF-IDF vectors.  A file without a notice of
-its own takes the licence of the nearest directory above it that has a licence file.
-The scan consists of DataFrame operations only.
+Licence files are compared as a whole with full licence texts, and lines that speak
+of a licence with standard notices, by the cosine of their TF-IDF vectors.  A file
+without a notice of its own takes the licence of the nearest directory above it that
+has a licence file.  The scan consists of DataFrame operations only.
+
+The full texts are in ``licence_texts``, named by SPDX identifier.  Those of AGPL-3.0,
+CC-BY-4.0 and CC-BY-NC-4.0 are put together from their sister licences: fit to compare
+with, not to license anything under.
 """
 
 from __future__ import annotations
 
+import math
+from importlib.resources import files as package_files
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +42,26 @@ SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|public domain|permission is hereb
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)([.-][^/]*)?$"
 
 
+#: What a part of a file is compared with; if several match, the highest kind decides.
+NOTICE, FULL_TEXT = 0, 1
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and full text of each licence; ``_`` separates variants of one."""
+    found = [f for f in package_files("ledgerloom.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    return [(f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in sorted(found, key=lambda f: f.name)]
+
+
 def _terms(text):
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda term: term != "")
 
 
+def _damped(tf):
+    """Weight of a count.  Long texts of different licences share their frequent words,
+    so plain counts would make them all alike."""
+    return 1 + F.log(tf)
+
+
 def notice_vectors(spark: SparkSession, notices: list[tuple[str, str]]) -> tuple[DataFrame, float]:
     """Unit TF-IDF vectors of the notices, one row per notice and term, and the weight
     of a term that no notice has."""
@@ -46,42 +69,51 @@ def notice_vectors(spark: SparkSession, notices: list[tuple[str, str]]) -> tuple
     terms = texts.select("notice", "licence", F.explode(_terms(F.col("body"))).alias("term"))
     counts = terms.groupBy("notice", "licence", "term").agg(F.count("*").alias("tf"))
     idf = counts.groupBy("term").agg((F.log(F.lit(1.0 + len(notices)) / (1 + F.count("*"))) + 1).alias("idf"))
-    weighted = counts.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+    weighted = counts.join(idf, "term").withColumn("weight", _damped(F.col("tf")) * F.col("idf"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("notice")))
-    rare = float(spark.range(1).select(F.log(F.lit(1.0 + len(notices))) + 1).first()[0])
-    return weighted.select("notice", "licence", "term", "idf", (F.col("weight") / length).alias("weight")), rare
+    return weighted.select("notice", "licence", "term", "idf", (F.col("weight") / length).alias("weight")), math.log(1.0 + len(notices)) + 1
 
 
-def match_notices(files: DataFrame, notices: list[tuple[str, str]], least: float) -> DataFrame:
-    """``row``, ``licence`` and ``score`` of the best notice of each file that has one.
+def match_notices(files: DataFrame, notices: list[tuple[str, str]], texts: list[tuple[str, str]], least: float) -> DataFrame:
+    """``row``, ``licence`` and ``score`` of the best match of each file that has one.
 
-    The notices are a fixed short list, so their vectors are broadcast."""
-    vectors, rare = notice_vectors(files.sparkSession, notices)
+    A full text that matches a licence file decides before any notice.  Notices and
+    texts are fixed lists, so their vectors are broadcast."""
+    spark = files.sparkSession
+    (short, rare), (full, rare_full) = notice_vectors(spark, notices), notice_vectors(spark, texts)
+    vectors = short.withColumn("full", F.lit(False)).union(full.withColumn("full", F.lit(True)))
     speaks = files.where(F.col("text").rlike(SPEAKS_OF_LICENCE))
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(SPEAKS_OF_LICENCE))
-    parts = F.when(F.col("path").rlike(LICENCE_FILE), F.array_append(lines, F.col("text"))).otherwise(lines)
-    terms = (speaks.select("row", F.posexplode(parts).alias("part", "body"))
-             .select("row", "part", F.explode(_terms(F.col("body"))).alias("term"))
-             .groupBy("row", "part", "term").agg(F.count("*").alias("tf")))
-    known = vectors.groupBy("term").agg(F.first("idf").alias("idf"),
-                                        F.collect_list(F.struct("notice", "licence", "weight")).alias("notices"))
-    weighted = (terms.join(F.broadcast(known), "term", "left")
-                .withColumn("own", F.col("tf") * F.coalesce("idf", F.lit(rare))))
+    of_kind = lambda bodies, kind: F.transform(bodies, lambda body: F.struct(F.lit(kind).alias("kind"), body.alias("body")))
+    whole = F.array("text")
+    parts = F.when(F.col("path").rlike(LICENCE_FILE), F.concat(
+        of_kind(lines, NOTICE), of_kind(whole, NOTICE), of_kind(whole, FULL_TEXT))).otherwise(of_kind(lines, NOTICE))
+    terms = (speaks.select("row", F.posexplode(parts).alias("part", "p"))
+             .select("row", "part", "p.kind", F.explode(_terms(F.col("p.body"))).alias("term"))
+             .groupBy("row", "part", "kind", "term").agg(F.count("*").alias("tf"))
+             .withColumn("full", F.col("kind") == FULL_TEXT))
+    known = vectors.groupBy("full", "term").agg(F.first("idf").alias("idf"),
+                                                F.collect_list(F.struct("notice", "licence", "weight")).alias("notices"))
+    unknown = F.when(F.col("full"), rare_full).otherwise(rare)
+    weighted = (terms.join(F.broadcast(known), ["full", "term"], "left")
+                .withColumn("own", _damped(F.col("tf")) * F.coalesce("idf", unknown)))
     norms = weighted.groupBy("row", "part").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
-    dots = (weighted.select("row", "part", "own", F.explode("notices").alias("n"))
-            .groupBy("row", "part", "n.notice", "n.licence").agg(F.sum(F.col("own") * F.col("n.weight")).alias("dot")))
+    dots = (weighted.select("row", "part", "kind", "own", F.explode("notices").alias("n"))
+            .groupBy("row", "part", "kind", "n.notice", "n.licence").agg(F.sum(F.col("own") * F.col("n.weight")).alias("dot")))
     scored = dots.join(norms, ["row", "part"]).withColumn("score", F.col("dot") / F.col("norm")).where(F.col("score") >= least)
-    best = F.max(F.struct("score", "licence"))
+    best = F.max(F.struct("kind", "score", "licence"))
     return scored.groupBy("row").agg(best.alias("best")).select("row", "best.licence", "best.score")
 
 
 def scan_licences(files: DataFrame, folder: str, key: str = "doc_id", path: str = "path", text: str = "text",
-                  notices: list[tuple[str, str]] = NOTICES, least: float = 0.6) -> DataFrame:
+                  notices: list[tuple[str, str]] = NOTICES, least: float = 0.6,
+                  texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """Per file: its key, ``path``, ``licence``, ``score``, ``origin`` (``own``,
     ``inherited`` or null) and ``licence_path``, the file that states the licence.
 
-    A file is matched with the notice of the highest cosine, ``least`` at minimum; of
-    equal ones the last in alphabetical order.  If a directory has several licence
+    A licence file is matched with the full text of the highest cosine, ``least`` at
+    minimum, and if there is none, like other files with the best notice; of equal ones
+    the last in alphabetical order counts.  ``texts`` replaces the full texts.  If a directory has several licence
     files, the best match counts.  Files with a null path inherit nothing, null texts
     state nothing, and files without any licence stay in the result.  Own results are
     written below ``folder``."""
@@ -91,7 +123,7 @@ def scan_licences(files: DataFrame, folder: str, key: str = "doc_id", path: str
     rows.select("row", "key", "path", F.when(F.col("text").rlike(SPEAKS_OF_LICENCE), F.col("text")).alias("text")
                 ).write.parquet(f"{folder}/files")
     kept = files.sparkSession.read.parquet(f"{folder}/files")
-    match_notices(kept, notices, least).write.parquet(f"{folder}/own")
+    match_notices(kept, notices, licence_texts() if texts is None else texts, least).write.parquet(f"{folder}/own")
     own = files.sparkSession.read.parquet(f"{folder}/own")
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
     listed = kept.select("row", "key", "path", directory.alias("directory")).join(own, "row", "left")

@@ -256,3 +256,18 @@ def test_licences(spark, tmp_path):
         1: ("MIT", "own", "a/LICENSE"), 2: ("GPL-3.0", "inherited", "a/b/COPYING.txt"), 3: ("GPL-3.0", "own", "a/b/COPYING.txt"),
         4: ("MIT", "inherited", "a/LICENSE"), 5: ("CC-BY-NC-4.0", "own", "a/z.txt"), 6: (None, None, None), 7: (None, None, None),
         8: ("MIT", "inherited", "a/LICENSE")}
+
+
+def test_full_licence_files(spark, tmp_path):
+    """Each full text is found under its own name, also rewrapped and with a copyright
+    line, and files below inherit it."""
+    texts = licences.licence_texts()
+    files = [(k, f"{k}/LICENSE", "Copyright 2020 A. Person\n\n" + " ".join(text.split()).replace(". ", ".\n"))
+             for k, (_, text) in enumerate(texts)]
+    below = [(k + 1000, f"{k}/src/a.txt", "no notice") for k in range(len(texts))]
+    found = {r["doc_id"]: r["licence"] for r in licences.scan_licences(
+        spark.createDataFrame(files + below, "doc_id long, path string, text string"), str(tmp_path / "l")).collect()}
+    names = [name for name, _ in texts]
+    assert {"GPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(names)
+    assert [found[k] for k in range(len(texts))] == names
+    assert [found[k + 1000] for k in range(len(texts))] == names
