@@ -1,9 +1,10 @@
 """Licence scan of a file tree.
 
-Licence files are compared as a whole with full licence texts, and lines that speak
-of a licence with standard notices, by the cosine of their TF-IDF vectors.  A file
-without a notice of its own takes the licence of the nearest directory above it that
-has a licence file.  The scan consists of DataFrame operations only.
+An SPDX tag names the licence of its file.  Otherwise licence files and comments are
+compared as a whole with full licence texts, and paragraphs and lines that speak of a
+licence with standard notices, by the cosine of their TF-IDF vectors.  A file without
+a notice of its own takes the licence of the nearest directory above it that has a
+licence file.  The scan consists of DataFrame operations only.
 
 The full texts are in ``licence_texts``, named by SPDX identifier.  Those of AGPL-3.0,
 CC-BY-4.0 and CC-BY-NC-4.0 are put together from their sister licences: fit to compare
@@ -36,14 +37,20 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *[(licence, f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} General Public License as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+      for licence, work, name, version in [("AGPL-3.0", "program", "Affero", "3"), ("GPL-2.0", "program", "", "2"), ("LGPL-2.0", "library", "Library", "2"),
+                                           ("LGPL-2.1", "library", "Lesser", "2.1"), ("LGPL-3.0", "library", "Lesser", "3")]],
 ]
-#: What a line must contain to be compared.
-SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|public domain|permission is hereby|redistribution and use"
+#: What a part of a text must contain to be compared; its words may stand on two lines.
+SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|public\W+domain|permission\W+is\W+hereby|redistribution\W+and\W+use"
+#: The licence expression of an SPDX tag, such as ``MIT OR Apache-2.0``.
+SPDX_TAG = r"(?i:SPDX-License-Identifier):[ \t]*(\(*\w[\w.+:-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*\w[\w.+:-]*\)*)*)"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)([.-][^/]*)?$"
 
 
 #: What a part of a file is compared with; if several match, the highest kind decides.
-NOTICE, FULL_TEXT = 0, 1
+LINE, PARAGRAPH, FULL_TEXT, TAG = range(4)
 
 
 def licence_texts() -> list[tuple[str, str]]:
@@ -56,6 +63,18 @@ def _terms(text):
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda term: term != "")
 
 
+def comments_and_paragraphs(text):
+    """The text split where comments begin and end, and further at blank lines, without
+    comment marks.  Lines of a wrapped notice stay together."""
+    edge, mark = "\x01", "\x02"
+    for pattern, by in [(r"\r\n?", "\n"), (r"/\*+|\*+/|<!--|-->|\"{3}|'{3}", edge), (r"(?m)^[ \t]*\*+", ""),
+                        (r"(?m)^[ \t]*(?:#+|//+|--+|;+|%+)", mark),
+                        (rf"(?m)^({mark}.*)\n(?!{mark})", f"$1\n{edge}"), (rf"(?m)^([^{mark}\n].*)\n(?={mark})", f"$1{edge}\n")]:
+        text = F.regexp_replace(text, pattern, by)
+    speaking = lambda pieces: F.filter(pieces, lambda piece: piece.rlike(SPEAKS_OF_LICENCE))
+    return speaking(F.split(text, edge)), speaking(F.split(text, rf"{edge}|\n[ \t{mark}]*\n"))
+
+
 def _damped(tf):
     """Weight of a count.  Long texts of different licences share their frequent words,
     so plain counts would make them all alike."""
@@ -77,17 +96,18 @@ def notice_vectors(spark: SparkSession, notices: list[tuple[str, str]]) -> tuple
 def match_notices(files: DataFrame, notices: list[tuple[str, str]], texts: list[tuple[str, str]], least: float) -> DataFrame:
     """``row``, ``licence`` and ``score`` of the best match of each file that has one.
 
-    A full text that matches a licence file decides before any notice.  Notices and
-    texts are fixed lists, so their vectors are broadcast."""
+    The widest part that matches decides, since a line of a wrapped notice may lack the
+    version.  Notices and texts are fixed lists, so their vectors are broadcast."""
     spark = files.sparkSession
     (short, rare), (full, rare_full) = notice_vectors(spark, notices), notice_vectors(spark, texts)
     vectors = short.withColumn("full", F.lit(False)).union(full.withColumn("full", F.lit(True)))
     speaks = files.where(F.col("text").rlike(SPEAKS_OF_LICENCE))
     lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(SPEAKS_OF_LICENCE))
+    comments, paragraphs = comments_and_paragraphs(F.col("text"))
     of_kind = lambda bodies, kind: F.transform(bodies, lambda body: F.struct(F.lit(kind).alias("kind"), body.alias("body")))
-    whole = F.array("text")
-    parts = F.when(F.col("path").rlike(LICENCE_FILE), F.concat(
-        of_kind(lines, NOTICE), of_kind(whole, NOTICE), of_kind(whole, FULL_TEXT))).otherwise(of_kind(lines, NOTICE))
+    whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    parts = F.concat(of_kind(lines, LINE), of_kind(F.array_union(paragraphs, whole), PARAGRAPH),
+                     of_kind(F.array_union(comments, whole), FULL_TEXT))
     terms = (speaks.select("row", F.posexplode(parts).alias("part", "p"))
              .select("row", "part", "p.kind", F.explode(_terms(F.col("p.body"))).alias("term"))
              .groupBy("row", "part", "kind", "term").agg(F.count("*").alias("tf"))
@@ -101,8 +121,11 @@ def match_notices(files: DataFrame, notices: list[tuple[str, str]], texts: list[
     dots = (weighted.select("row", "part", "kind", "own", F.explode("notices").alias("n"))
             .groupBy("row", "part", "kind", "n.notice", "n.licence").agg(F.sum(F.col("own") * F.col("n.weight")).alias("dot")))
     scored = dots.join(norms, ["row", "part"]).withColumn("score", F.col("dot") / F.col("norm")).where(F.col("score") >= least)
+    # Notices do not tell "only" from "or later", so tags do not either.
+    tag = F.regexp_replace(F.regexp_extract("text", SPDX_TAG, 1), r"(?i)(-only|-or-later|\+)(?=[\s)]|$)", "")
+    tagged = speaks.select("row", F.lit(TAG).alias("kind"), F.lit(1.0).alias("score"), tag.alias("licence")).where(F.col("licence") != "")
     best = F.max(F.struct("kind", "score", "licence"))
-    return scored.groupBy("row").agg(best.alias("best")).select("row", "best.licence", "best.score")
+    return scored.select(*tagged.columns).union(tagged).groupBy("row").agg(best.alias("best")).select("row", "best.licence", "best.score")
 
 
 def scan_licences(files: DataFrame, folder: str, key: str = "doc_id", path: str = "path", text: str = "text",
@@ -111,9 +134,9 @@ def scan_licences(files: DataFrame, folder: str, key: str = "doc_id", path: str
     """Per file: its key, ``path``, ``licence``, ``score``, ``origin`` (``own``,
     ``inherited`` or null) and ``licence_path``, the file that states the licence.
 
-    A licence file is matched with the full text of the highest cosine, ``least`` at
-    minimum, and if there is none, like other files with the best notice; of equal ones
-    the last in alphabetical order counts.  ``texts`` replaces the full texts.  If a directory has several licence
+    An SPDX tag counts first, then the full text of the highest cosine, ``least`` at
+    minimum, then the best notice for a paragraph, then for a line; of equal ones the
+    last in alphabetical order counts.  ``texts`` replaces the full texts.  If a directory has several licence
     files, the best match counts.  Files with a null path inherit nothing, null texts
     state nothing, and files without any licence stay in the result.  Own results are
     written below ``folder``."""

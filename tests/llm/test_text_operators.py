@@ -271,3 +271,28 @@ def test_full_licence_files(spark, tmp_path):
     assert {"GPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(names)
     assert [found[k] for k in range(len(texts))] == names
     assert [found[k + 1000] for k in range(len(texts))] == names
+
+
+def test_wrapped_notices_and_tags(spark, tmp_path):
+    """Files with a notice of their own do not inherit."""
+    # Made-up source files with standard notices.
+    mpl = ["This Source Code Form is subject to the terms of the Mozilla Public", "License, v. 2.0. If a copy of the MPL was not distributed with this",
+           "file, You can obtain one at http://mozilla.org/MPL/2.0/."]
+    gpl = ["This program is free software; you can redistribute it and/or", "modify it under the terms of the GNU General Public License",
+           "as published by the Free Software Foundation; either version {}", "of the License, or (at your option) any later version."]
+    two_clauses = dict(licences.licence_texts())["BSD-2-Clause"].splitlines()
+    code = "\nimport os\nprint(os.name)\n" * 20
+    cases = [("MPL-2.0", "/* " + "\n * ".join(mpl) + " */" + code), ("MPL-2.0", "# " + "\n# ".join(mpl) + code),
+             ("MPL-2.0", "/* " + "\r\n   ".join(mpl) + " */" + code), ("MPL-2.0", "#!/bin/sh\n#\n# " + "\n# ".join(mpl) + code),
+             ("GPL-2.0", "// Copyright 2020 A. Person\n//\n// " + "\n// ".join(gpl).format(2) + code),
+             ("GPL-3.0", "// Copyright 2020 A. Person\n//\n// " + "\n// ".join(gpl).format(3) + code),
+             ("GPL-3.0", "A tale.\n\nLicensed under the GNU General Public License,\nversion 3.\n\nThe end."),
+             ("BSD-2-Clause", "".join(f"# {line}\n" for line in two_clauses) + code),
+             ("CC0-1.0", "// Dedicated to the public\n// domain under CC0 1.0." + code),
+             ("MIT", "// SPDX-License-Identifier: MIT" + code), ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */" + code),
+             ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later" + code), ("EPL-2.0", "# SPDX-License-Identifier: EPL-2.0" + code),
+             ("MIT OR Apache-2.0", "<!-- SPDX-License-Identifier: MIT OR Apache-2.0 -->" + code)]
+    files = [(-1, "LICENSE", "Licensed under CC BY-NC 4.0.")] + [(k, f"src/{k}", text) for k, (_, text) in enumerate(cases)]
+    found = {r["doc_id"]: (r["licence"], r["origin"]) for r in licences.scan_licences(
+        spark.createDataFrame(files, "doc_id long, path string, text string"), str(tmp_path / "l")).collect()}
+    assert [found[k] for k in range(len(cases))] == [(name, "own") for name, _ in cases]
