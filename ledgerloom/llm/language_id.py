@@ -30,6 +30,10 @@ def gram_ids(text: str) -> np.ndarray:
     return np.concatenate((one, two, three)) >> np.uint32(16)
 
 
+def has_letter(texts: pa.Array) -> pa.Array:
+    return pa.array([bool(text and LETTER.search(text)) for text in texts.to_pylist()], pa.bool_())
+
+
 @dataclass
 class LanguageModel:
     """Languages, their log priors, and a (bucket, language) matrix of log probabilities."""
@@ -127,8 +131,12 @@ def with_language(rows: DataFrame, model: LanguageModel, text: str = "text",
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents written in some language; those without one go."""
+    """The documents written in some language; those without one go.
+
+    Documents without any label teach no language; then all texts with a letter stay."""
     model = train_language_model(docs.where(fold("doc_id", 3) != 1))
+    if not model.languages:
+        return docs.where(arrow_column(has_letter, "boolean", F.col("text")))
     return (with_language(docs, model, lang_pred="_lang", score="_score")
             .where(F.col("_lang") != UNDETERMINED).drop("_lang", "_score"))
 

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import (batches, byte_bpe, exact_dedup, language_id, lattice_score, licences, near_texts,
                             near_vectors, packing, sharding, toxicity)
@@ -217,6 +218,14 @@ def test_texts_without_letters_have_no_language(spark, odd_rows):
     assert [found[k] for k in (1, 2, 3, 9)] == ["und"] * 4 and found[7] == "en"
 
 
+def test_unlabelled_documents_stay(spark, odd_rows):
+    """Without any label, the same documents stay as with labels."""
+    unlabelled = odd_rows.withColumn("lang", F.lit(None).cast("string"))
+    kept, expected = (sorted((r["doc_id"] or 0, r["text"]) for r in language_id.keep_identified(spark, docs, "").collect())
+                      for docs in (unlabelled, odd_rows))
+    assert kept == expected == sorted((k or 0, text) for k, text in ODD if text and any(map(str.isalpha, text)))
+
+
 def test_toxicity_on_held_out_documents(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     toxic = {r["doc_id"]: r["toxic"] for r in read_table(spark, base, "labels").collect()}
