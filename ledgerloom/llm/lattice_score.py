@@ -3,7 +3,7 @@
 A word's probability sums over all its segmentations: the arc that spans the whole
 word, weighted by the word's count, and every path of vocabulary pieces, weighted
 by the pieces' unigram scores.  Both are kept per language.  A document is scored in the
-language that its frequent words point to, times the share of that language.
+language that all of its words point to, times the share of that language.
 """
 
 from __future__ import annotations
@@ -228,22 +228,23 @@ def score_documents(docs: DataFrame, training: DataFrame, rank_file: bytes, fold
     lattices = spark.sparkContext.broadcast(piece_lattices(counts, rank_file, len(languages) + 1))
     least = frequent_words(counts, head_words)
 
-    def spell(words: pa.Array, numbers: pa.Array) -> pa.Array:
-        known = [lattice.words for lattice in lattices.value]
-        return pa.array([known[k][w] for w, k in zip(words.to_pylist(), numbers.to_pylist())], pa.float64())
+    def spell(words: pa.Array) -> pa.Array:
+        own = words.to_pylist()
+        return pa.StructArray.from_arrays([pa.array([lattice.words[w] for w in own], pa.float64()) for lattice in lattices.value],
+                                          [f"language_{k}" for k in k_all])
 
-    def scored(rows: DataFrame, number: Column) -> DataFrame:
-        spelled = rows.withColumn("spelled", arrow_column(spell, "double", F.col("word"), number))
+    def scored(rows: DataFrame) -> DataFrame:
+        """``rows`` with the baseline's score of each word and its score in every language."""
+        kind = ", ".join(f"language_{k} double" for k in k_all)
         n = F.coalesce("n", F.lit(0))
         by_language = F.coalesce("by_language", F.array(*[F.lit(0).cast("long") for _ in k_all]))
-        return (spelled.withColumn("base", F.log10(n + 0.1))
-                .withColumn("score", totals.word_score(n, by_language, F.col("spelled"), number)))
-
-    frequent = scored(counts.where(F.col("n") >= least).withColumn("language", F.explode(F.array(*map(F.lit, k_all)))),
-                      F.col("language"))
-    head = spark.sparkContext.broadcast(WordScores(frequent.groupBy("word").agg(
-        F.first("base").alias("base"),
-        *[F.max(F.when(F.col("language") == k, F.col("score"))).alias(f"language_{k}") for k in k_all]).toArrow()))
+        return rows.withColumn("spelled", arrow_column(spell, kind, F.col("word"))).withColumns({
+            "base": F.log10(n + 0.1),
+            **{f"language_{k}": totals.word_score(n, by_language, F.col(f"spelled.language_{k}"), F.lit(k)) for k in k_all}})
+
+    in_languages = [f"language_{k}" for k in k_all]
+    head = spark.sparkContext.broadcast(WordScores(
+        scored(counts.where(F.col("n") >= least)).select("word", "base", *in_languages).toArrow()))
     documents = sum(totals.documents)
     prior = np.log10([(n + 0.1) / (documents + 0.1 * len(k_all)) for n in totals.documents])
 
@@ -255,29 +256,29 @@ def score_documents(docs: DataFrame, training: DataFrame, rank_file: bytes, fold
             own.append(END)
             at = np.fromiter(map(rows.get, own, repeat(-1)), np.int64, len(own))
             sums = matrix[at[at >= 0]].sum(axis=0)
-            mixed = sums[1:] + prior
-            best = int(mixed.argmax())
             rest = np.flatnonzero(at < 0)
-            out.append((len(own), len(own) - len(rest), best, sums[0], mixed[best], [own[i] for i in rest]))
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+            out.append((len(own), len(own) - len(rest), sums[0], sums[1:] + prior, [own[i] for i in rest]))
+        types = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.list_(pa.binary())]
         columns = list(zip(*out)) or [()] * len(types)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                          ["n_tokens", "known", "language", "base", "score", "rest"])
+                                          ["n_tokens", "known", "base", "scores", "rest"])
 
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    kind = "n_tokens long, known long, language int, base double, score double, rest array<binary>"
+    kind = "n_tokens long, known long, base double, scores array<double>, rest array<binary>"
     (docs.withColumn("_head", arrow_column(score, kind, data))
      .drop(text).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents"))
     begun = spark.read.parquet(f"{folder}/documents")
-    rare = (begun.select("_row", "_head.language", F.explode("_head.rest").alias("word"))
+    rare = (begun.select("_row", F.explode("_head.rest").alias("word"))
             .join(counts.where(F.col("n") < least), "word", "left"))
-    tail = scored(rare, F.col("language")).groupBy("_row").agg(
-        F.count("n").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
+    tail = scored(rare).groupBy("_row").agg(
+        F.count("n").alias("_known"), F.sum("base").alias("_base"), F.array(*map(F.sum, in_languages)).alias("_scores"))
+    # The likeliest language is chosen here, when all words of a document have counted.
+    score_in = [F.col("_head.scores")[k] + F.coalesce(F.col("_scores")[k], F.lit(0.0)) for k in k_all]
     smoothed = math.log10(totals.tokens + 0.1 * (totals.distinct + 1))
     plus = lambda name, more: F.col(f"_head.{name}") + F.coalesce(more, F.lit(0))
     results = {"n_tokens": F.col("_head.n_tokens"), "n_known": plus("known", "_known"),
                "train_tokens": F.lit(totals.tokens).cast("long"),
-               "base_score": plus("base", "_base") - F.col("_head.n_tokens") * smoothed, "score": plus("score", "_score")}
+               "base_score": plus("base", "_base") - F.col("_head.n_tokens") * smoothed, "score": F.array_max(F.array(*score_in))}
     kept = [c for c in docs.columns if c != text and c not in results]
     return begun.join(tail, "_row", "left").select(*kept, *[column.alias(name) for name, column in results.items()])
 

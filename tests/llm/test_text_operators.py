@@ -247,6 +247,16 @@ def test_word_scores(spark, odd_rows, tmp_path):
     assert all(r["n_known"] == r["n_tokens"] and math.isfinite(r["score"]) and r["score"] < 0 for r in found)
 
 
+def test_rare_words_choose_the_language(spark, tmp_path):
+    """Scores do not depend on how many words count as frequent."""
+    rows = [(k, f"the{k % 7} of{k % 5} and{k % 3}", "en") for k in range(60)] + [(k, f"der{k % 7} und{k % 5} von{k % 3}", "de") for k in range(60, 80)]
+    docs = spark.createDataFrame([*rows, (99, "der1 und2 von0 unseen", None)], "doc_id long, text string, lang string")
+    ranks = byte_bpe.tokenizer_file(byte_bpe.RANK_FILE)
+    few, all_words = ({r["doc_id"]: r["score"] for r in lattice_score.score_documents(
+        docs, docs.where("doc_id < 99"), ranks, str(tmp_path / str(head)), head_words=head).collect()} for head in (1, 1000))
+    assert few == pytest.approx(all_words)
+
+
 def test_lattice_sums_all_segmentations():
     lattice = lattice_score.PieceLattice({b"a": 0.2, b"b": 0.1, b"ab": 0.3, b"ba": 0.05}, end=0.5)
     assert lattice.forward(b"aba") == pytest.approx(math.log10((0.2 * 0.1 * 0.2 + 0.3 * 0.2 + 0.2 * 0.05) * 0.5))
