@@ -202,10 +202,6 @@ def foreign_key_result(rule: str, column_name: str, counts: DataFrame,
 
 # --------------------------------------------------------------------------- controls
 
-class ControlTableError(ValueError):
-    """The control table names a rule twice."""
-
-
 def apply_controls(rules: list[Rule], controls: DataFrame) -> list[Rule]:
     """Switch rules on or off and mark them blocking from a control table.
 
@@ -213,28 +209,16 @@ def apply_controls(rules: list[Rule], controls: DataFrame) -> list[Rule]:
     rule is enabled only if ``flg_enable_control`` lower-cased (untrimmed) is
     ``y`` or ``s``; it is blocking only if enabled and ``control_results`` is
     exactly ``BLOCKING``.  Unmatched rules keep their settings; controls naming
-    no rule are ignored; a rule matched by two control rows is an error.  Only
-    the matched rows reach the driver, at most two per rule.
+    no rule are ignored.  Of several rows for one rule, all must enable it and any
+    can mark it blocking.  One row per matched rule reaches the driver.
     """
-    names = [r.name for r in rules]
-    enabled = F.lower("flg_enable_control").isin("y", "s")
-    rows = (controls.filter(F.col("control_id").isin(names))
-            .select("control_id", F.coalesce(enabled, F.lit(False)).alias("on"),
-                    F.coalesce(F.col("control_results") == "BLOCKING", F.lit(False)).alias("blk"))
-            .limit(2 * len(names) + 1).collect())
-    found = {}
-    for r in rows:
-        if r["control_id"] in found:
-            raise ControlTableError(f"control id {r['control_id']!r} appears more than once")
-        found[r["control_id"]] = (r["on"], r["blk"])
-    out = []
-    for rule in rules:
-        if rule.name in found:
-            on, blk = found[rule.name]
-            out.append(replace(rule, enabled=on, blocking=on and blk))
-        else:
-            out.append(rule)
-    return out
+    enabled = F.coalesce(F.lower("flg_enable_control").isin("y", "s"), F.lit(False))
+    blocking = F.coalesce(F.col("control_results") == "BLOCKING", F.lit(False))
+    rows = (controls.filter(F.col("control_id").isin([r.name for r in rules])).groupBy("control_id")
+            .agg(F.every(enabled).alias("on"), F.some(blocking).alias("blk")).collect())
+    found = {r["control_id"]: (r["on"], r["on"] and r["blk"]) for r in rows}
+    switched = {r.name: found.get(r.name, (r.enabled, r.blocking)) for r in rules}
+    return [replace(r, enabled=switched[r.name][0], blocking=switched[r.name][1]) for r in rules]
 
 
 def with_blocking(results: DataFrame, rules: list[Rule]) -> DataFrame:

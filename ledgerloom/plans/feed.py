@@ -114,14 +114,15 @@ def feed_window(raw: DataFrame, lo: str = WINDOW_LO, hi: str = WINDOW_HI,
                       & (strip_ws("tc_updt_ts") == strip_ws("tc_crt_ts")))
 
 
-def stage_rows(kept: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+def stage_rows(kept: DataFrame, extra_columns: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Project already-windowed raw rows to the staged layout.
 
     The clear card number is not carried; ``extra_columns`` are raw columns
-    passed through stripped (the movement table needs some of them).
+    passed through stripped (the movement table needs some of them), ``keep`` names
+    columns passed through as they are.
     """
     cols = [_staged_column(c) for c in STAGED_COLUMNS]
-    cols += [strip_ws(c).alias(c) for c in (extra_columns or [])]
+    cols += [strip_ws(c).alias(c) for c in (extra_columns or [])] + (keep or [])
     return kept.select(*cols)
 
 
@@ -361,10 +362,16 @@ def enrich(staged: DataFrame, txn_code: DataFrame, company_group: DataFrame,
            company_owner: DataFrame) -> DataFrame:
     """Left-join the three lookups in order: transaction code per company gives
     the cash and reversal flags and the company group; the group gives its id;
-    the company gives its card circuit.  All three are checked for unique keys
-    in one small job and broadcast when small, so the feed is never shuffled."""
+    the company gives its card circuit.  All three are measured in one small job and
+    broadcast when small, so the feed is never shuffled.
+
+    A lookup key with differing rows matches nothing; its rows go to ``lookup_quarantine``
+    in a fresh folder."""
+    spark = staged.sparkSession
     frames = {"txn_code": txn_code, "company_group": company_group, "company_owner": company_owner}
-    prepared = prepare_lookups([(frames[name], keys, payload) for name, keys, payload in LOOKUP_SPECS])
+    prepared = prepare_lookups(
+        [(frames[name], keys, payload) for name, keys, payload in LOOKUP_SPECS],
+        quarantine=lambda rows: Warehouse(spark, run_folder(spark, "lookups")).overwrite(rows, "lookup_quarantine"))
     out = staged
     for lookup in prepared:
         out = left_lookup(out, lookup)
@@ -646,9 +653,10 @@ FROM raw_card_feed GROUP BY 1
 
 CARD_MOVEMENT_FLAGS_SQL = f"""
 WITH staged AS ({STAGED_FEED_SQL}),
-     txn AS (SELECT DISTINCT {_t('jo_ucs_txn_cd')} AS jo_ucs_txn_cd, {_t('ac_co_nr')} AS ac_co_nr,
-                    {_t('fl_cash')} AS fl_cash, {_t('fl_reversal')} AS fl_reversal,
-                    {_t('co_cmpy')} AS co_cmpy FROM txn_code_lookup),
+     codes AS (SELECT DISTINCT {_t('jo_ucs_txn_cd')} AS jo_ucs_txn_cd, {_t('ac_co_nr')} AS ac_co_nr,
+                      {_t('fl_cash')} AS fl_cash, {_t('fl_reversal')} AS fl_reversal,
+                      {_t('co_cmpy')} AS co_cmpy FROM txn_code_lookup),
+     txn AS (SELECT * FROM codes QUALIFY count(*) OVER (PARTITION BY jo_ucs_txn_cd, ac_co_nr) = 1),
      grp AS (SELECT DISTINCT {_t('co_cmpy')} AS co_cmpy, id_cmpy FROM company_group_lookup),
      own AS (SELECT DISTINCT {_t('ac_co_nr')} AS ac_co_nr, {_t('co_cir1')} AS co_cir1
              FROM company_owner_lookup)

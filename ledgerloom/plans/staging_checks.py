@@ -386,10 +386,10 @@ DQ_SUITE_SQL = "\nUNION ALL\n".join([
 
 DQ_SUITE_CONTROLS_SQL = f"""
 WITH r AS ({DQ_SUITE_SQL}),
-c AS (SELECT control_id, lower(flg_enable_control) IN ('y', 's') AS enabled,
-             control_results = 'BLOCKING' AS blk FROM dq_controls
+c AS (SELECT control_id, bool_and(coalesce(lower(flg_enable_control) IN ('y', 's'), false)) AS enabled,
+             bool_or(coalesce(control_results = 'BLOCKING', false)) AS blk FROM dq_controls
       WHERE control_id IN ('customer_id_complete', 'customer_id_unique', 'customer_name_complete',
-                           'customer_age_range'))
+                           'customer_age_range') GROUP BY control_id)
 SELECT r.*, coalesce(c.enabled AND c.blk, false) AS blocking
 FROM r LEFT JOIN c ON r.rule = c.control_id
 WHERE c.control_id IS NULL OR coalesce(c.enabled, false)"""

@@ -1,5 +1,6 @@
-"""Links across the star schema: the dimension versions behind each transaction, and
-customers connected by jointly held accounts."""
+"""Links across the star schema: the dimension versions behind each transaction, the
+account and holder behind each feed movement, and customers connected by jointly held
+accounts."""
 
 from __future__ import annotations
 
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
-from ledgerloom.plans import star
+from ledgerloom.operators.lookups import salted_lookup
+from ledgerloom.plans import feed, star
 from ledgerloom.session import run_folder
 from ledgerloom.sources.tables import read_table
 
@@ -58,6 +60,30 @@ LEFT JOIN ({star.DIM_CARDS_HISTORY_SQL}) c
     ON c.id_car = f.id_car AND d.dt_trx >= c.dt_start AND d.dt_trx < c.dt_end"""
 
 
+def movement_holders(staged: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every staged feed row with the account and holder of its active card.
+
+    Cards are joined to their holders first, so the feed is joined once, on the card.  A
+    few cards carry much of the feed; their rows are spread over many tasks."""
+    holders = star.active(customers).select("id_customer", "te_full_name")
+    owned = star.active(cards).select("id_car", "id_account", "id_customer").join(holders, "id_customer", "left")
+    rows = staged.select("id_car", "co_car", "ac_intrl_id", "tr_dt", "jo_pstd_am", "tc_updt_ts", "jo_intrl_seq_nr")
+    return (salted_lookup(rows, owned, ["id_car"])
+            .select("id_car", "co_car", "ac_intrl_id", "tr_dt", "jo_pstd_am", "id_account", "id_customer", "te_full_name"))
+
+
+def run_skewed_lookup(spark: SparkSession, base: str) -> DataFrame:
+    return movement_holders(feed.stage_card_feed(feed.read_raw_feed(spark, base)), star.dim_cards(read_table(spark, base, "stg_cards")),
+                            star.dim_customer(read_table(spark, base, "stg_customer")))
+
+
+MOVEMENT_HOLDERS_SQL = f"""
+SELECT f.id_car, f.co_car, f.ac_intrl_id, f.tr_dt, f.jo_pstd_am, k.id_account, k.id_customer, c.te_full_name
+FROM ({feed.STAGED_FEED_SQL}) f
+LEFT JOIN ({star.DIM_CARDS_HISTORY_SQL}) k ON k.fl_active = 1 AND k.id_car = f.id_car
+LEFT JOIN ({star.DIM_CUSTOMER_HISTORY_SQL}) c ON c.fl_active = 1 AND c.id_customer = k.id_customer"""
+
+
 def linked_customers(stg_acc_cust: DataFrame, folder: str) -> DataFrame:
     """Groups of customers connected, directly or through others, by accounts they hold
     together in the latest load.  A group is named by its smallest customer id; a customer

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.quality import COMPLETENESS, status_of
-from ledgerloom.plans.feed import STAGED_FEED_SQL, stage_card_feed
+from ledgerloom.functions.dates import parse_stamp
+from ledgerloom.plans.feed import STAGED_FEED_SQL, feed_window, stage_card_feed, stage_rows
 from ledgerloom.session import run_folder
 
 STREAM_COLUMNS = ["ac_co_nr", "ac_intrl_id", "id_car", "co_car", "jo_pstd_am", "tc_updt_ts"]
+# Time after which a staged row may be forgotten; longer than the extract window.
+RESEND_LIMIT = "30 days"
 # Completeness rules of the feed monitor: rule name and checked raw column.
 MONITOR_RULES = [("card_number_complete", "jo_pstg_id"), ("posted_amount_complete", "jo_pstd_am"),
                  ("transaction_date_complete", "tr_dt")]
@@ -47,6 +50,36 @@ def stage_feed_stream(spark: SparkSession, source: str, schema: T.StructType, si
     query.awaitTermination()
 
 
+def without_resent_rows(raw: DataFrame, limit: str = RESEND_LIMIT) -> DataFrame:
+    """Staged rows of a stream of raw rows, each raw row once.
+
+    A row is sent again if it equals an earlier one in every raw column.  The state holds a
+    digest and the update stamp of each staged row, never its card number, until the stamp
+    is older than the newest one by more than ``limit``; rows that arrive later than that
+    are left out.  Update stamps outside the extract window do not move that limit."""
+    kept = feed_window(raw)
+    digest = F.sha2(F.to_json(F.struct(*raw.columns)), 256).alias("_digest")
+    staged = stage_rows(kept.withColumns({"_digest": digest, "_stamp": parse_stamp("tc_updt_ts")}), keep=["_digest", "_stamp"])
+    return staged.withWatermark("_stamp", limit).dropDuplicates(["_digest", "_stamp"]).drop("_digest", "_stamp")
+
+
+def stage_unique_feed_stream(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None, limit: str = RESEND_LIMIT) -> None:
+    """Like ``stage_feed_stream``, but rows that the source sends again are dropped, also
+    when the stream was stopped and started again in between."""
+    staged = without_resent_rows(read_feed_stream(spark, source, schema, max_files_per_trigger), limit)
+    query = (staged.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+    query.awaitTermination()
+
+
+def run_feed_stream_unique(spark: SparkSession, base: str) -> DataFrame:
+    folder = run_folder(spark, "feed_stream_unique")
+    source = table_glob(base, "raw_card_feed")
+    stage_unique_feed_stream(spark, source, spark.read.parquet(source).schema, f"{folder}/staged", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/staged").select(*STREAM_COLUMNS, "tr_dt")
+
+
 def run_card_feed_stream(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "feed_stream")
     schema = spark.read.parquet(f"{base.rstrip('/')}/raw_card_feed.parquet").schema
@@ -108,3 +141,6 @@ DQ_FEED_STREAM_MONITOR_SQL = "\nUNION ALL\n".join(
     for rule, c in MONITOR_RULES)
 
 CARD_FEED_STREAM_SQL = f"SELECT {', '.join(STREAM_COLUMNS)} FROM ({STAGED_FEED_SQL})"
+
+_DISTINCT_FEED_SQL = STAGED_FEED_SQL.replace("FROM raw_card_feed", "FROM (SELECT DISTINCT * FROM raw_card_feed)")
+FEED_STREAM_UNIQUE_SQL = f"SELECT {', '.join(STREAM_COLUMNS)}, tr_dt FROM ({_DISTINCT_FEED_SQL})"

@@ -7,6 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.lookups import left_lookup, prepare_lookups
 from ledgerloom.plans import feed
 from ledgerloom.sources.tables import read_table
 from tests.compare import assert_same, duck
@@ -137,13 +138,13 @@ def test_cash_by_code(raw, lookups, con):
     assert_same(feed.cash_movements_by_txn_code(flags), con, feed.CASH_MOVEMENTS_BY_TXN_CODE_SQL)
 
 
-def test_lookup_with_conflicting_key_is_an_error(spark, raw, lookups):
-    from ledgerloom.operators.lookups import LookupKeyError
-    bad = lookups["company_owner"].unionByName(
-        spark.createDataFrame([("0101", "Z", 9)], "ac_co_nr string, co_cir1 string, nu_own_lvl int"))
-    with pytest.raises(LookupKeyError):
-        feed.card_movement_flags(feed.stage_card_feed(raw), lookups["txn_code"],
-                                 lookups["company_group"], bad)
+def test_lookup_key_with_differing_rows_matches_nothing(spark):
+    rows = spark.createDataFrame([(k,) for k in ("1", "2", "3", None)], "k string")
+    lookup = spark.createDataFrame([("1", "a"), (" 1", "a "), ("2", "b"), ("2", "c"), ("2", None), (None, "d")], "k string, v string")
+    aside = []
+    prepared, = prepare_lookups([(lookup, ["k"], ["v"])], quarantine=lambda df: aside.extend(df.collect()))
+    assert {tuple(r) for r in left_lookup(rows, prepared).collect()} == {("1", "a"), ("2", None), ("3", None), (None, None)}
+    assert {r["row"] for r in aside} == {'{"k":"2","v":"b"}', '{"k":"2","v":"c"}', '{"k":"2"}'}
 
 
 def test_card_movements_has_61_columns_and_no_clear_number(raw, lookups):

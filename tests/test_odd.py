@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerloom.operators.lookups import LookupKeyError
 from ledgerloom.plans import feed, handoff, plain_sql, staging_checks, star, table_changes
 from tests.compare import assert_same, duck
 
@@ -13,7 +12,8 @@ CASES = [
     (feed, "movement_keys"), (feed, "movement_id_collisions"), (feed, "feed_rejects"),
     (feed, "monthly_spend_by_company"), (feed, "card_daily_activity"), (feed, "top_merchants_by_spend"),
     (feed, "late_feed_rows_by_company"), (feed, "union_card_tokens"), (feed, "spend_by_merchant_category"),
-    (star, "dim_customer_history"), (star, "dim_account_history"), (star, "dim_cards_history"),
+    (feed, "card_movement_flags"), (feed, "domestic_share_by_company"), (feed, "cash_movements_by_txn_code"),
+    (feed, "card_spend_by_circuit"), (star, "dim_customer_history"), (star, "dim_account_history"), (star, "dim_cards_history"),
     (star, "dim_customer_close_missing"), (star, "star_spend_by_customer"), (star, "account_holders"),
     (star, "star_fact_orphans"), (star, "undo_last_fact_load"), (star, "load_star_schema"),
     (staging_checks, "dq_suite_controls"), (staging_checks, "dq_gate"), (staging_checks, "validate_staging"),
@@ -38,8 +38,3 @@ def con(odd):
 def test_odd_tables(spark, odd, con, module, name):
     df = getattr(module, f"run_{name}")(spark, odd)
     assert_same(df, con, getattr(module, SQL_NAME.get(name, f"{name.upper()}_SQL")))
-
-
-def test_conflicting_lookup_keys_are_an_error(spark, odd):
-    with pytest.raises(LookupKeyError):
-        feed.run_card_movement_flags(spark, odd)

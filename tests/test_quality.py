@@ -87,9 +87,9 @@ def test_controls(spark):
     got = {r.name: (r.enabled, r.blocking) for r in q.apply_controls(rules, controls)}
     assert got == {"a": (True, True), "b": (False, False), "c": (True, False), "d": (False, False),
                    "e": (True, False)}
-    dup = controls.unionByName(controls.filter("control_id = 'a'"))
-    with pytest.raises(q.ControlTableError):
-        q.apply_controls(rules, dup)
+    more = spark.createDataFrame([("a", "y", None), ("c", "N", "BLOCKING"), ("e", "S", None), ("e", "y", "BLOCKING")], controls.schema)
+    got = {r.name: (r.enabled, r.blocking) for r in q.apply_controls(rules, controls.unionByName(more))}
+    assert got == {"a": (True, True), "b": (False, False), "c": (False, False), "d": (False, False), "e": (True, True)}
     unrelated_dup = controls.unionByName(controls.filter("control_id = 'zz'"))
     assert len(q.apply_controls(rules, unrelated_dup)) == 5
 
