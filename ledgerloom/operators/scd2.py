@@ -127,16 +127,17 @@ def latest_applied(dim: DataFrame):
 
 
 def scd2_merge(dim: DataFrame, snapshot: DataFrame, key: str, tracked: list[str],
-               as_of: dt.date, on_missing: str = "keep") -> DataFrame:
+               as_of: dt.date, on_missing: str = "keep", applied: dt.date | None = None) -> DataFrame:
     """Apply one clean snapshot (one row per key) loaded on ``as_of``.
 
     New keys open a version; changed keys close the active version at
     ``as_of`` and open a new one, except that a version opened on ``as_of``
     itself is replaced in place (a same-day rerun).  Absent keys stay or, with
     ``on_missing="close"``, are closed.  A date earlier than the latest one
-    applied is refused.
+    applied is refused.  ``applied`` is that date as recorded by the caller; without it the
+    newest version tells, which misses later loads that changed nothing.
     """
-    latest = latest_applied(dim)
+    latest = applied or latest_applied(dim)
     if latest is not None and as_of < latest:
         raise ValueError(f"load date {as_of} is earlier than the latest applied load {latest}")
     day = F.lit(as_of).cast("date")

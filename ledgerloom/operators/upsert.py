@@ -2,18 +2,31 @@
 
 Plain Parquet tables have no MERGE, so an upsert is a rewrite: target rows
 whose key is not in the batch, plus the batch.  Only the batch keys are
-shuffled against the target (a left anti join), and the batch is expected to
-hold one row per key.
+shuffled against the target (a left anti join).  A batch with a repeated or missing key
+is refused.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def one_row_per_key(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The batch; running it fails if a key is NULL or comes twice."""
+    missing = reduce(or_, [F.col(c).isNull() for c in keys])
+    repeated = F.count("*").over(Window.partitionBy(*keys)) > 1
+    fault = F.raise_error(F.lit(f"a batch needs one row per key ({', '.join(keys)})"))
+    return batch.withColumn("_fault", F.when(missing | repeated, fault)).filter(F.col("_fault").isNull()).drop("_fault")
+
+
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows not touched by the batch, plus every batch row."""
+    """Target rows not touched by the batch, plus every batch row.  Writing or reading the
+    result fails if a batch key is NULL or comes twice."""
+    batch = one_row_per_key(batch, keys)
     return target.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
 
 

@@ -69,7 +69,7 @@ def apply_load(target: Target, staging: DataFrame, day: dt.date, warehouse: Ware
         current = (scd2_initial(batch, day) if target.versioned else batch).filter(F.lit(False))
     before = star.active(current) if target.versioned else current
     changes = dict(detect_changes(before, batch, key, tracked).groupBy("change").count().collect())
-    merged = scd2_merge(current, batch, key, tracked, day) if target.versioned else merge_upsert(current, batch, [key])
+    merged = scd2_merge(current, batch, key, tracked, day, applied=day) if target.versioned else merge_upsert(current, batch, [key])
     after = warehouse.overwrite(merged, name, notes=[day.isoformat()])
     touched = after.filter((F.col("dt_start") == F.lit(day)) | (F.col("dt_end") == F.lit(day))) if target.versioned else batch
     write_parquet(touched, f"{handoff}/{name}")

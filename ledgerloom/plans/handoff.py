@@ -21,7 +21,6 @@ from ledgerloom.sources.warehouse import Warehouse, read_if_present
 
 # Uploaded user files: ';'-separated, four text fields bound by position.
 USER_FILE_COLUMNS = ["Username", "Identifier", "First_name", "Last_name"]
-USER_FILE_HEADER = "Username; Identifier;First name;Last name"
 USER_FILE_SEPARATOR = ";"
 
 
@@ -36,7 +35,7 @@ def parse_users(raw_users: DataFrame) -> DataFrame:
 def ingest_users(spark: SparkSession, path: str, warehouse: Warehouse, table: str = "tb_user") -> DataFrame:
     """Read every uploaded file below ``path`` with the declared schema
     (headers and empty lines skipped) and overwrite the user table."""
-    users = parse_users(read_delimited(spark, path, USER_FILE_COLUMNS, USER_FILE_SEPARATOR, USER_FILE_HEADER))
+    users = parse_users(read_delimited(spark, path, USER_FILE_COLUMNS, USER_FILE_SEPARATOR, header=True))
     return warehouse.overwrite(users, table)
 
 

@@ -223,7 +223,7 @@ def restart_same_load(stg_customer: DataFrame) -> DataFrame:
     dim = scd2_history(clean, key, tracked)
     last = load_dates(stg_customer)[-1]
     snapshot = clean.filter(F.col("load_date") == F.lit(last)).select(key, *tracked)
-    return scd2_merge(dim, snapshot, key, tracked, last)
+    return scd2_merge(dim, snapshot, key, tracked, last, applied=last)
 
 
 def run_star_restart_same_load(spark: SparkSession, base: str) -> DataFrame:

@@ -13,18 +13,24 @@ HANDOFF_CSV = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
 
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ";",
-                   header: str | None = None) -> DataFrame:
+                   header: bool = False) -> DataFrame:
     """Lines of the text files below ``path``, split at every ``sep`` and bound to
     ``columns`` by position, all as text.
 
-    Lines equal to ``header`` and empty lines are skipped.  Field text is kept as it
-    is: empty fields stay empty and spaces stay.  Missing fields are NULL, further
-    fields are dropped."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).filter(F.col("value") != "")
-    if header is not None:
-        lines = lines.filter(F.col("value") != header)
+    With ``header`` the first line of each file is skipped, whatever it says.  Empty lines
+    are skipped too.  Field text is kept as it is: empty fields stay empty and spaces stay.
+    Missing fields are NULL, further fields are dropped."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    if header:
+        # A file is read in blocks, and only the one at its start holds the first line, as
+        # the row with the smallest number of its task and file.
+        row = F.monotonically_increasing_id()
+        lines = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), row.alias("row"))
+        first = lines.groupBy("file").agg(F.min(F.when(F.col("at") == 0, F.col("row"))).alias("first"))
+        lines = lines.join(first, "file").filter(F.col("row") != F.col("first"))
     fields = F.split("value", f"\\Q{sep}\\E", -1)
-    return lines.select(*[F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(columns)])
+    return (lines.filter(F.col("value") != "")
+            .select(*[F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(columns)]))
 
 
 def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

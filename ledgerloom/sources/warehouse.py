@@ -76,9 +76,10 @@ class Warehouse:
 
     def _commit(self, name: str, version: str, notes: list[str | None]) -> None:
         seq = time.time_ns()
-        lines = [(seq + i, version, note) for i, note in enumerate(notes)]
-        (self.spark.createDataFrame(lines, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._log_path(name)))
+        lines = [F.struct(F.lit(seq + i).alias("seq"), F.lit(version).alias("version"), F.lit(note).cast("string").alias("note"))
+                 for i, note in enumerate(notes)]
+        # Made from literals, so that one task writes one file without a Python process.
+        self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*lines))).write.mode("append").json(self._log_path(name))
         self._known[name] = version
 
     def notes(self, name: str) -> list[str]:

@@ -67,11 +67,26 @@ def test_read_delimited_positions(spark, tmp_path):
     path.write_text("Username; Identifier;First name;Last name\nann;  12 ;Ann ;Lee\nbob;x1;Bob\n"
                     'cy;7;C"y;D;extra\n\n   \ndi;8;;E\n')
     rows = handoff.parse_users(read_delimited(
-        spark, str(tmp_path), handoff.USER_FILE_COLUMNS, header=handoff.USER_FILE_HEADER)).collect()
+        spark, str(tmp_path), handoff.USER_FILE_COLUMNS, header=True)).collect()
     assert [tuple(r) for r in rows] == [(12, "ann", "Ann ", "Lee"), (None, "bob", "Bob", None),
                                         (7, "cy", 'C"y', "D"), (None, "   ", None, None), (8, "di", "", "E")]
 
 
+def test_only_the_first_line_of_each_file_is_skipped(spark, tmp_path):
+    # Made-up uploads: differing headers, one of them repeated as a user, a blank one, and a file read in several blocks.
+    (tmp_path / "a").write_text("Login;Number\nann;1\nLogin;Number\n")
+    (tmp_path / "b").write_text("\nbob;2\n")
+    (tmp_path / "c").write_text("Login;Number\n" + "".join(f"u{i};{i}\n" for i in range(500)))
+    (tmp_path / "d").write_text("")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        found = sorted(r[0] for r in read_delimited(spark, str(tmp_path), ["name", "number"], header=True).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == sorted(["ann", "Login", "bob", *(f"u{i}" for i in range(500))])
+
+
 MALFORMED = '<POWERMART><REPOSITORY NAME="R"><FOLDER NAME="F"><SOURCE NAME="S"><SOURCEFIELD NAME="a"'
 
 

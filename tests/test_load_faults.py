@@ -9,6 +9,8 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerloom.operators.scd2 import scd2_merge
+from ledgerloom.operators.upsert import merge_upsert
 from ledgerloom.plans import feed, handoff, star, staging_checks, synthetic
 from ledgerloom.sources import mappings
 from ledgerloom.sources.files import read_delimited_text, write_delimited
@@ -116,3 +118,19 @@ def test_balances_add_up_per_account(spark):
                                    "ac_intrl_id decimal(13,0), sn_cyc_bgn_dt date, jo_pstd_am decimal(15,2)")
     found = {r["dt_cycle"]: (r["n_mov"], r["va_net"], r["va_balance"]) for r in feed.account_cycle_balances(staged).collect()}
     assert found == {None: (1, 1, 1), D1: (1, 5, 6), D2: (2, -2, 4)}
+
+
+def test_merge_refuses_repeated_and_missing_keys(spark):
+    rows = lambda *r: spark.createDataFrame(list(r), "k long, v string")
+    assert sorted(map(tuple, merge_upsert(rows((1, "a"), (2, "b")), rows((2, "c"), (3, "d")), ["k"]).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    for batch in (rows((2, "c"), (2, "c")), rows((None, "c"))):
+        with pytest.raises(Exception, match="one row per key"):
+            merge_upsert(rows((1, "a")), batch, ["k"]).collect()
+
+
+def test_merge_knows_loads_that_changed_nothing(spark):
+    version = (1, "a", D1, dt.date(9999, 12, 31), 1)
+    dim = spark.createDataFrame([version], "id long, name string, dt_start date, dt_end date, fl_active int")
+    snapshot = spark.createDataFrame([(1, "b")], "id long, name string")
+    with pytest.raises(ValueError, match="earlier"):
+        scd2_merge(dim, snapshot, "id", ["name"], D2, applied=D3)
