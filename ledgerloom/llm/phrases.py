@@ -22,8 +22,9 @@ from ledgerloom.sources.tables import read_table
 
 # A tile is 2^10 ids wide.  It is counted in a table if it holds at least 2^17 pairs.
 TILE_BITS, BUSY = 10, 1 << 17
-# Texts are taken together up to this many bytes.
-PIECE_BYTES = 16 << 20
+# Texts are taken together up to this many bytes; the arrays made of them take about 30
+# times as much memory.
+PIECE_BYTES = 4 << 20
 # Bits of the filter that knows which shorter phrases are frequent; 4 MB at any corpus size.
 # A phrase that it lets through by chance is counted and dropped later.
 FILTER_BITS = 25
@@ -87,8 +88,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     first[ends[:-1]] = True
     starts = np.flatnonzero(inside & (np.append(True, ~inside[:-1])[:len(body)] | first[:-1]))
     row = np.searchsorted(ends, starts, "right") - 1
-    piece = np.cumsum((kind == BREAK).astype(np.int32) + first[:-1])[starts]
-    before = np.cumsum(inside) - inside
+    piece = np.cumsum((kind == BREAK).astype(np.int8) + first[:-1], dtype=np.int32)[starts]
+    before = np.cumsum(inside, dtype=np.int32) - inside
     bounds = np.append(before[starts], np.count_nonzero(inside)).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(LOWER[body[inside]])])
     return words, row, piece
