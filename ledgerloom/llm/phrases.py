@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from ledgerloom.session import run_folder
 from ledgerloom.sources.tables import read_table
 
-# A tile is 2^10 ids wide.  It is counted in a table if it holds at least 2^17 pairs.
-TILE_BITS, BUSY = 10, 1 << 17
+# A tile is 2^8 ids wide.  It is counted in a table if it holds at least 2^13 pairs, an
+# eighth of its cells.
+TILE_BITS, BUSY = 8, 1 << 13
 # Texts are taken together up to this many bytes; the arrays made of them take about 30
 # times as much memory.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 # Bits of the filter that knows which shorter phrases are frequent; 4 MB at any corpus size.
 # A phrase that it lets through by chance is counted and dropped later.
 FILTER_BITS = 25
@@ -181,6 +182,7 @@ def phrase_counts(docs: DataFrame, length: int, shorter: np.ndarray | None = Non
                 piece = batch.slice(start, stop - start)
                 yield count_phrases(piece.column("lang"), piece.column("text"), length, known and known.value)
                 start = stop
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
 

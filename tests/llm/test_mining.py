@@ -119,7 +119,7 @@ def mine_by_hand(rows, longest, at_least, top):
     return out
 
 
-@pytest.mark.parametrize("longest,busy", [(3, 1 << 17), (4, 50)])
+@pytest.mark.parametrize("longest,busy", [(3, 1 << 13), (4, 50)])
 def test_phrases(spark, tmp_path, monkeypatch, longest, busy):
     """With busy tiles counted in tables and without."""
     monkeypatch.setattr(phrases, "BUSY", busy)
