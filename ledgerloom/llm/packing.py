@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -32,7 +33,10 @@ TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 2048
 END_ID = 0
 #: Python splits words at these control characters, the tokenizer does not.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+CONTROLS = re.compile(r"[\x1c-\x1f]")
+
+#: A character that is a token of its own when it stands alone.
+SEPARATOR = "|"
 
 
 class WordTokenizer:
@@ -50,14 +54,28 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str], together: int = 500) -> Iterator[bytes]:
+        """Ids of each word.  Many words are encoded as one text with a separator between
+        them, whose id then parts them again.  If one of them holds the separator itself,
+        there are too many parts, and these words are encoded singly."""
+        mark = int.from_bytes(self._ids([SEPARATOR])[0], "little")
+        for at in range(0, len(words), together):
+            some = words[at:at + together]
+            ids, = self._ids([f" {SEPARATOR} ".join(some)])
+            marks = np.flatnonzero(np.frombuffer(ids, "<u4") == mark) * 4
+            if len(marks) == len(some) - 1:
+                yield from (ids[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(ids)]))
+            else:
+                yield from self._ids(some)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian unsigned 32-bit integers."""
-        split = [[] if SEPARATORS.search(t) else t.split() for t in texts]
+        split = [[] if CONTROLS.search(t) else t.split() for t in texts]
         if len(self.words) > self.limit:
             self.words.clear()
         new = list(set(chain.from_iterable(split)).difference(self.words))
-        self.words.update(zip(new, self._ids(new)))
-        return [b"".join(map(self.words.__getitem__, words)) if words or not SEPARATORS.search(t) else self._ids([t])[0]
+        self.words.update(zip(new, self._word_ids(new)))
+        return [b"".join(map(self.words.__getitem__, words)) if words or not CONTROLS.search(t) else self._ids([t])[0]
                 for t, words in zip(texts, split)]
 
 
