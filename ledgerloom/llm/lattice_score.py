@@ -2,8 +2,8 @@
 
 A word's probability sums over all its segmentations: the arc that spans the whole
 word, weighted by the word's count, and every path of vocabulary pieces, weighted
-by the pieces' unigram scores.  Both are kept per language.  A document is scored in the
-language that all of its words point to, times the share of that language.
+by the pieces' unigram scores.  Both are kept per language.  A document's probability is
+the sum over the languages, each weighted by its share of the documents.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from ledgerloom.sources.tables import read_table
 
 #: Stands for the end of a document among the words; no word is empty.
 END = b""
-#: Longest vocabulary piece used in a lattice, in bytes.
-LONGEST_PIECE = 16
 #: Words sent to every task; rarer ones are looked up by a join.
 HEAD_WORDS = 250_000
 #: Languages with counts of their own; the others share one set of counts.
@@ -38,30 +36,36 @@ PRIOR_PIECES = 1000.0
 
 
 class PieceLattice:
-    """log10 of the summed probability of all ways to spell a word with pieces."""
+    """log10 of the summed probability of all ways to spell a word with pieces, for several
+    languages.  Each piece has a probability in every language, and so has the end."""
 
-    def __init__(self, probabilities: dict[bytes, float], end: float):
-        self.pieces, self.end = probabilities, math.log10(end)
+    def __init__(self, probabilities: dict[bytes, tuple[float, ...]], end: tuple[float, ...]):
+        self.pieces, self.ends = probabilities, [math.log10(p) for p in end]
+        self.longest = max(map(len, probabilities), default=0)
         self.words = BoundedCache(self.forward, limit=200_000)
 
-    def forward(self, word: bytes) -> float:
-        """Forward recursion over byte positions.  Sums are kept relative to a running
-        logarithm, so a word of any length stays within range."""
-        get, scale = self.pieces.get, 0.0
-        sums = [1.0]
-        for end in range(1, len(word) + 1):
-            total = 0.0
-            for start in range(max(0, end - LONGEST_PIECE), end):
-                p = get(word[start:end])
-                if p is not None:
-                    total += sums[start] * p
-            sums.append(total)
-            if total < 1e-200:
-                low = max(0, end - LONGEST_PIECE)
-                top = max(sums[low:])
-                sums[low:] = [s / top for s in sums[low:]]
-                scale += math.log10(top)
-        return math.log10(sums[-1]) + scale + self.end
+    def forward(self, word: bytes) -> list[float]:
+        """Forward recursion over byte positions.  The pieces in the word are looked up once
+        and then summed per language.  Sums are kept relative to a running logarithm, so a
+        word of any length stays within range."""
+        get, longest = self.pieces.get, self.longest
+        into = [[(start, p) for start in range(max(0, end - longest), end) if (p := get(word[start:end])) is not None]
+                for end in range(1, len(word) + 1)]
+        found = []
+        for language, last in enumerate(self.ends):
+            sums, scale = [1.0], 0.0
+            for pieces in into:
+                total = 0.0
+                for start, p in pieces:
+                    total += sums[start] * p[language]
+                sums.append(total)
+                if total < 1e-200:
+                    low = max(0, len(sums) - 1 - longest)
+                    top = max(sums[low:])
+                    sums[low:] = [s / top for s in sums[low:]]
+                    scale += math.log10(top)
+            found.append(math.log10(sums[-1]) + scale + last)
+        return found
 
 
 def _per_word_counts(languages: int):
@@ -94,7 +98,7 @@ def _segmenter(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=read_ranks(rank_file), special_tokens={})
 
 
-def piece_lattices(words: DataFrame, rank_file: bytes, languages: int) -> list[PieceLattice]:
+def piece_lattice(words: DataFrame, rank_file: bytes, languages: int) -> PieceLattice:
     """Per language, unigram scores of the vocabulary's pieces from their use in all
     distinct words of the language.  The use in all languages counts as much as
     ``PRIOR_PIECES`` further pieces."""
@@ -114,7 +118,7 @@ def piece_lattices(words: DataFrame, rank_file: bytes, languages: int) -> list[P
 
     counted = (words.select("word", "by_language").mapInArrow(count, "language int, piece long, n long")
                .groupBy("language", "piece").agg(F.sum("n").alias("n")).toPandas())
-    pieces = {piece: rank for piece, rank in read_ranks(rank_file).items() if len(piece) <= LONGEST_PIECE}
+    pieces = read_ranks(rank_file)
 
     def shares(own: dict[int, int], prior: dict[int, float], strength: float) -> dict[int, float]:
         total = sum(own.values()) + strength
@@ -122,12 +126,12 @@ def piece_lattices(words: DataFrame, rank_file: bytes, languages: int) -> list[P
 
     even = {rank: 1 / (len(pieces) + 1) for rank in [*pieces.values(), -1]}
     everywhere = shares(counted.groupby("piece")["n"].sum().to_dict(), even, 0.01 * len(even))
-    lattices = []
+    scores = []
     for number in range(languages):
         own = counted[counted["language"] == number]
-        p = shares(dict(zip(own["piece"], own["n"])), everywhere, PRIOR_PIECES)
-        lattices.append(PieceLattice({piece: p[rank] for piece, rank in pieces.items()}, p[-1]))
-    return lattices
+        scores.append(shares(dict(zip(own["piece"], own["n"])), everywhere, PRIOR_PIECES))
+    in_each = lambda rank: tuple(own[rank] for own in scores)
+    return PieceLattice({piece: in_each(rank) for piece, rank in pieces.items()}, in_each(-1))
 
 
 class WordScores:
@@ -225,13 +229,12 @@ def score_documents(docs: DataFrame, training: DataFrame, rank_file: bytes, fold
     count_words(training, languages, text, lang).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     totals = totals_of(counts, len(languages) + 1)
-    lattices = spark.sparkContext.broadcast(piece_lattices(counts, rank_file, len(languages) + 1))
+    lattice = spark.sparkContext.broadcast(piece_lattice(counts, rank_file, len(languages) + 1))
     least = frequent_words(counts, head_words)
 
     def spell(words: pa.Array) -> pa.Array:
-        own = words.to_pylist()
-        return pa.StructArray.from_arrays([pa.array([lattice.words[w] for w in own], pa.float64()) for lattice in lattices.value],
-                                          [f"language_{k}" for k in k_all])
+        spelled = np.array([lattice.value.words[w] for w in words.to_pylist()]).reshape(-1, len(k_all))
+        return pa.StructArray.from_arrays([pa.array(spelled[:, k]) for k in k_all], [f"language_{k}" for k in k_all])
 
     def scored(rows: DataFrame) -> DataFrame:
         """``rows`` with the baseline's score of each word and its score in every language."""
@@ -272,13 +275,15 @@ def score_documents(docs: DataFrame, training: DataFrame, rank_file: bytes, fold
             .join(counts.where(F.col("n") < least), "word", "left"))
     tail = scored(rare).groupBy("_row").agg(
         F.count("n").alias("_known"), F.sum("base").alias("_base"), F.array(*map(F.sum, in_languages)).alias("_scores"))
-    # The likeliest language is chosen here, when all words of a document have counted.
+    # Languages are weighed here, when all words of a document have counted.
     score_in = [F.col("_head.scores")[k] + F.coalesce(F.col("_scores")[k], F.lit(0.0)) for k in k_all]
+    likeliest = F.array_max(F.array(*score_in))
+    any_language = likeliest + F.log10(sum((F.pow(F.lit(10.0), s - likeliest) for s in score_in), F.lit(0.0)))
     smoothed = math.log10(totals.tokens + 0.1 * (totals.distinct + 1))
     plus = lambda name, more: F.col(f"_head.{name}") + F.coalesce(more, F.lit(0))
     results = {"n_tokens": F.col("_head.n_tokens"), "n_known": plus("known", "_known"),
                "train_tokens": F.lit(totals.tokens).cast("long"),
-               "base_score": plus("base", "_base") - F.col("_head.n_tokens") * smoothed, "score": F.array_max(F.array(*score_in))}
+               "base_score": plus("base", "_base") - F.col("_head.n_tokens") * smoothed, "score": any_language}
     kept = [c for c in docs.columns if c != text and c not in results]
     return begun.join(tail, "_row", "left").select(*kept, *[column.alias(name) for name, column in results.items()])
 
