@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -53,14 +55,29 @@ class BoundedCache(dict):
         return value
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, limit: int, group: str | None = None) -> DataFrame:
     """About ``limit`` rows, or all if there are fewer, chosen by a hash of ``key``:
-    the same rows on every run, spread over the whole table."""
-    total = rows.count()
-    if total <= limit:
+    the same rows on every run, spread over the whole table.
+
+    With ``group``, a column of few distinct values, each of its values gets an equal part
+    of the limit, so that rare ones are not lost among frequent ones."""
+    counted = rows.groupBy(group).count().collect() if group else [(None, rows.count())]
+    # 62 bits tell rows apart in tables of any size.
+    chance = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(17)), 2)
+    share = lambda n: F.lit(min(1 << 62, (limit << 62) // (len(counted) * n)) if n else 0)
+    if sum(n for _, n in counted) <= limit:
         return rows
-    share = int(limit / total * 1_000_000)
-    return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1_000_000)) < share)
+    if group is None:
+        return rows.where(chance < share(counted[0][1]))
+    return rows.where(reduce(or_, [F.col(group).eqNullSafe(F.lit(value)) & (chance < share(n)) for value, n in counted]))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def fold(key: str, folds: int) -> Column:
@@ -71,9 +88,10 @@ def fold(key: str, folds: int) -> Column:
 def keep_rows(rows: DataFrame, kept: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows whose key and text digest (``text_sha256``) are in ``kept``, each pair
     once even if the row repeats.  A null text counts as empty."""
-    at = lambda: F.coalesce(F.col(key), F.lit(-(1 << 63))).alias("_key")
-    wanted = kept.select(at(), F.col("text_sha256").alias("_digest")).distinct()
-    keyed = rows.withColumn("_key", at()).withColumn("_digest", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    same = Window.partitionBy("_key", "_digest").orderBy("_key")
-    return (keyed.join(wanted, ["_key", "_digest"]).withColumn("_copy", F.row_number().over(same))
-            .where(F.col("_copy") == 1).select(*rows.columns))
+    at, digest, copy = (free_name(rows, name) for name in ("_key", "_digest", "_copy"))
+    known = F.coalesce(F.col(key), F.lit(-(1 << 63))).alias(at)
+    wanted = kept.select(known, F.col("text_sha256").alias(digest)).distinct()
+    keyed = rows.withColumns({at: known, digest: F.sha2(F.coalesce(F.col(text), F.lit("")), 256)})
+    same = Window.partitionBy(at, digest).orderBy(at)
+    return (keyed.join(wanted, [at, digest]).withColumn(copy, F.row_number().over(same))
+            .where(F.col(copy) == 1).select(*rows.columns))

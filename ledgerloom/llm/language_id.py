@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import arrow_column, bounded_sample, fold
+from ledgerloom.llm.batches import arrow_column, bounded_sample, fold, free_name
 from ledgerloom.sources.tables import read_table
 
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
 #: n-grams scored at once; bounds the memory of a batch with very long texts.
 BLOCK = 1 << 20
@@ -78,10 +78,10 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     """Fit the model on rows with a text and a language.
 
     ``max_documents`` bounds the training sample; larger inputs are sampled by a
-    hash of ``key``.  Tasks count n-grams per language before the shuffle, and the
+    hash of ``key``, each language alike.  Tasks count n-grams per language before the shuffle, and the
     driver receives one count per language and bucket."""
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sample = bounded_sample(rows.select(key, lang, text), key, max_documents).select(lang, text)
+    sample = bounded_sample(rows.select(key, lang, text), key, max_documents, group=lang).select(lang, text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: dict[str, np.ndarray] = {}
@@ -126,8 +126,9 @@ def with_language(rows: DataFrame, model: LanguageModel, text: str = "text",
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best)], ["lang", "score"])
 
     found = arrow_column(predict, "lang string, score double", F.col(text))
-    return (rows.withColumn("_found", found)
-            .withColumn(lang_pred, F.col("_found.lang")).withColumn(score, F.col("_found.score")).drop("_found"))
+    both = free_name(rows, "_found")
+    return (rows.withColumn(both, found)
+            .withColumns({lang_pred: F.col(f"{both}.lang"), score: F.col(f"{both}.score")}).drop(both))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -137,8 +138,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = train_language_model(docs.where(fold("doc_id", 3) != 1))
     if not model.languages:
         return docs.where(arrow_column(has_letter, "boolean", F.col("text")))
-    return (with_language(docs, model, lang_pred="_lang", score="_score")
-            .where(F.col("_lang") != UNDETERMINED).drop("_lang", "_score"))
+    lang, score = free_name(docs, "_lang"), free_name(docs, "_score")
+    return with_language(docs, model, lang_pred=lang, score=score).where(F.col(lang) != UNDETERMINED).select(*docs.columns)
 
 
 def run_identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

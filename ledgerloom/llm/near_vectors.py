@@ -116,18 +116,18 @@ def link_near_vectors(rows: DataFrame, folder: str, key: str = "vec_id", vector:
     cosine), ``component_id`` (smallest key reachable by links) and ``kept``.
 
     Rows with a null label, and vectors that :func:`unit_vector` rejects, link with
-    nothing.  Vectors of different lengths never link.  Equal vectors are compared
-    once and counted as often as they occur.  Keys are whole numbers, each used once;
-    an empty table gives an empty result."""
+    nothing, nor do rows without a key.  Vectors of different lengths never link.  Equal vectors are compared
+    once and counted as often as they occur.  Keys are whole numbers; rows that repeat one
+    are rows of their own.  An empty table gives an empty result."""
     spark = rows.sparkSession
 
     def unit(vectors: pa.Array) -> pa.Array:
         return pa.array([None if (v := unit_vector(x)) is None else v.tobytes() for x in vectors.to_pylist()], pa.binary())
 
-    everything = rows.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
-    (everything.where(F.col("label").isNotNull()).withColumn("unit", arrow_column(unit, "binary", F.col("vector")))
-     .where(F.col("unit").isNotNull()).select("id", "label", "unit").write.parquet(f"{folder}/units"))
-    units = spark.read.parquet(f"{folder}/units")
+    (rows.select(F.col(key).alias("id"), F.col(label).alias("label"), arrow_column(unit, "binary", F.col(vector)).alias("unit"))
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/units"))
+    everything = spark.read.parquet(f"{folder}/units")
+    units = everything.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("unit").isNotNull())
     distinct = units.groupBy("label", "unit").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
     axes = spark.sparkContext.broadcast(principal_directions(units, DIRECTIONS))
     width = max((2 - 2 * cosine) ** 0.5, 1e-3)
@@ -215,9 +215,9 @@ def link_near_vectors(rows: DataFrame, folder: str, key: str = "vec_id", vector:
               .join(joined.withColumnRenamed("node", "rep"), "rep", "left")
               .select("label", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "rep").alias("component_id")))
-    members = units.join(groups, ["label", "unit"]).select("id", "n_links", "component_id")
+    members = units.join(groups, ["label", "unit"]).select("row", "n_links", "component_id")
     component = F.coalesce("component_id", "id")
-    return everything.select("id").join(members, "id", "left").select(
+    return everything.select("id", "row").join(members, "row", "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.cast("long").alias("component_id"), (F.col("id") == component).alias("kept"))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import BoundedCache, arrow_column, bounded_sample, fold
+from ledgerloom.llm.batches import BoundedCache, arrow_column, bounded_sample, fold, free_name
 from ledgerloom.session import run_folder
 from ledgerloom.sources.tables import read_table
 
@@ -182,9 +182,9 @@ def train_on_labels(spark: SparkSession, docs: DataFrame, sf_dir: str, max_docum
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the model does not find toxic."""
-    model = train_on_labels(spark, docs, sf_dir)
-    return with_toxicity(docs, model, score="_toxicity").where(F.col("_toxicity") < THRESHOLD).drop("_toxicity")
+    """The documents that the model does not find toxic.  Null and empty texts stay."""
+    model, score = train_on_labels(spark, docs, sf_dir), free_name(docs, "_toxicity")
+    return with_toxicity(docs, model, score=score).where(F.col(score) < THRESHOLD).select(*docs.columns)
 
 
 def run_score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

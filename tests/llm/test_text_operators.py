@@ -258,9 +258,51 @@ def test_rare_words_choose_the_language(spark, tmp_path):
 
 
 def test_lattice_sums_all_segmentations():
-    lattice = lattice_score.PieceLattice({b"a": 0.2, b"b": 0.1, b"ab": 0.3, b"ba": 0.05}, end=0.5)
-    assert lattice.forward(b"aba") == pytest.approx(math.log10((0.2 * 0.1 * 0.2 + 0.3 * 0.2 + 0.2 * 0.05) * 0.5))
-    assert lattice.forward(b"a" * 2000) == pytest.approx(2000 * math.log10(0.2) + math.log10(0.5))
+    """In two languages, also with a piece longer than most words."""
+    long = b"ab" * 12
+    lattice = lattice_score.PieceLattice({b"a": (0.2, 0.1), b"b": (0.1, 0.4), b"ab": (0.3, 0.01), b"ba": (0.05, 0.02), long: (0.9, 0.9)}, end=(0.5, 0.1))
+    for k, (a, b, ab, ba, end) in enumerate([(0.2, 0.1, 0.3, 0.05, 0.5), (0.1, 0.4, 0.01, 0.02, 0.1)]):
+        assert lattice.forward(b"aba")[k] == pytest.approx(math.log10((a * b * a + ab * a + a * ba) * end))
+        assert lattice.forward(b"a" * 2000)[k] == pytest.approx(2000 * math.log10(a) + math.log10(end))
+        assert lattice.forward(long)[k] > math.log10(0.9 * end)
+
+
+def test_words_encoded_together_keep_their_ids(odd_rows):
+    """Also with the separator inside words; against the tokenizer on whole texts."""
+    tokenizer = packing.WordTokenizer(byte_bpe.tokenizer_file(packing.TOKENIZER))
+    texts = [t or "" for _, t in ODD] + ["a|b | c||d \uff5c e'll 12 \u0301x", sentence(1, 1500), "naïve Ünï-code's"]
+    single = [np.array(tokenizer.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert tokenizer.encode(texts) == single
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark, monkeypatch):
+    rows = spark.range(100_000).withColumn("lang", F.when(F.col("id") % 1000 == 0, "rare").otherwise("common"))
+    assert 700 < batches.bounded_sample(rows, "id", 1000).count() < 1300
+    by_lang = {r[0]: r[1] for r in batches.bounded_sample(rows, "id", 1000, group="lang").groupBy("lang").count().collect()}
+    assert by_lang["rare"] == 100 and 350 < by_lang["common"] < 650
+    # As if the table had 10^12 rows: one in a million of them must still be drawn.
+    monkeypatch.setattr(type(rows), "count", lambda self: 10**12)
+    drawn = batches.bounded_sample(spark.range(5_000_000), "id", 10**6)
+    monkeypatch.undo()
+    assert 0 < drawn.count() < 30
+
+
+def test_filters_keep_columns_with_clashing_names(spark, tmp_path, small):
+    names = ["_key", "_digest", "_copy", "_lang", "_score", "_toxicity", "_found"]
+    docs = spark.createDataFrame([(i, t, "en", *[f"{i}{n}" for n in names]) for i, t in ((1, "plain words here"), (2, None), (3, "\u00bd \u00b2"), (4, "more words"))],
+                                 "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    kept = exact_dedup.group_equal_texts(docs, str(tmp_path / "e")).where("kept")
+    for found, ids in ((batches.keep_rows(docs, kept), [1, 2, 3, 4]), (language_id.keep_identified(spark, docs, small), [1, 4]),
+                       (toxicity.keep_civil(spark, docs, small), [1, 2, 3, 4])):
+        found = sorted(found.collect())
+        assert [r["doc_id"] for r in found] == ids and all(r[n] == f"{r['doc_id']}{n}" for r in found for n in names)
+
+
+def test_vectors_with_repeated_and_missing_ids(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 0, [1.0, 0.0]), (1, 0, [1.0, 0.0]), (2, 0, [1.0, 0.01]), (None, 0, [1.0, 0.0]), (3, 0, [0.0, 1.0])],
+                                 "vec_id long, label int, embedding array<float>")
+    found = near_vectors.link_near_vectors(rows, str(tmp_path / "v")).collect()
+    assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"]) for r in found) == [(0, 0, None), (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
 
 
 def test_licences(spark, tmp_path):
