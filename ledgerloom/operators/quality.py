@@ -140,10 +140,13 @@ def run_suite(df: DataFrame, rules: list[Rule], by: list[str] | None = None) ->
 
 
 def join_present(rows: DataFrame, keys: DataFrame, on: list[str], refs: list[str]) -> DataFrame:
-    """Left join of ``rows`` to ``keys`` that leaves out rows with a NULL reference:
-    they match nothing and would all meet in one task."""
+    """Left join of ``rows`` to ``keys`` that spreads rows with a NULL reference over all
+    tasks: they match nothing and would otherwise meet in one.  ``rows`` is read once."""
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in refs])
-    return rows.filter(present).join(keys, on, "left").unionByName(rows.filter(~present), allowMissingColumns=True)
+    salted = rows.withColumn("_salt", F.when(present, F.lit(0).cast("long")).otherwise(F.xxhash64(*rows.columns)))
+    # Always 0, but no literal, which the optimizer would take out of the join keys.
+    zero = F.xxhash64(*on) % 1
+    return salted.join(keys.withColumn("_salt", zero), [*on, "_salt"], "left").drop("_salt")
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, refs: list[tuple[Column, Column]],
@@ -161,7 +164,8 @@ def orphan_counts(child: DataFrame, parent: DataFrame, refs: list[tuple[Column,
                .groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_n")))
     parents = (parent.select(*by, *[p.alias(k) for (_, p), k in zip(refs, keys)]).distinct()
                .withColumn("_hit", F.lit(True)))
-    joined = join_present(counted, parents, by + keys, keys)
+    # One row per value, so NULLs gather nowhere and the join keeps the partitioning.
+    joined = counted.join(parents, by + keys, "left")
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     orphan = present & F.col("_hit").isNull()
     aggs = [F.coalesce(F.sum(F.when(orphan, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint").alias("failed_count"),
@@ -173,8 +177,9 @@ def orphan_counts_many(child: DataFrame, checks: list[tuple[str, DataFrame, Colu
                        by: list[str] | None = None) -> DataFrame:
     """Several single-column references of one child table, checked off one
     scan: the child is counted once per distinct combination of all its
-    references, and each check left-joins that reduced table to its parent's
-    distinct keys.  Returns (rule, by..., failed_count, total_count)."""
+    references, and each check sums that reduced table per reference before it
+    left-joins it to its parent's distinct keys, so no value, NULL or frequent,
+    fills a task.  Returns (rule, by..., failed_count, total_count)."""
     by = by or []
     keys = [f"_k{i}" for i in range(len(checks))]
     counted = (child.select(*by, *[c.alias(k) for (_, _, c, _), k in zip(checks, keys)])
@@ -182,7 +187,7 @@ def orphan_counts_many(child: DataFrame, checks: list[tuple[str, DataFrame, Colu
     parts = []
     for (rule, parent, _, p), k in zip(checks, keys):
         parents = parent.select(*by, p.alias(k)).distinct().withColumn("_hit", F.lit(True))
-        joined = join_present(counted, parents, by + [k], [k])
+        joined = counted.groupBy(*by, k).agg(F.sum("_n").alias("_n")).join(parents, by + [k], "left")
         orphan = F.col(k).isNotNull() & F.col("_hit").isNull()
         aggs = [F.lit(rule).alias("rule"),
                 F.coalesce(F.sum(F.when(orphan, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint")
