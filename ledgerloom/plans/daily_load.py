@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.scd2 import detect_changes, load_dates, scd2_initial, scd2_merge
@@ -61,19 +61,21 @@ def apply_load(target: Target, staging: DataFrame, day: dt.date, warehouse: Ware
     if day.isoformat() < latest:
         raise ValueError(f"load date {day} is earlier than the latest load {latest} applied to {name}")
     clean, rejected = target.split(staging.filter(F.col("load_date") == F.lit(day)))
-    warehouse.overwrite(rejected, f"{name}_quarantine/{day}")
-    batch = warehouse.overwrite(clean.select(key, *tracked), f"{name}_load")
+    _, batch = run_concurrently([lambda: warehouse.overwrite(rejected, f"{name}_quarantine/{day}"),
+                                 lambda: warehouse.overwrite(clean.select(key, *tracked), f"{name}_load")])
     if warehouse.exists(name):
         current = warehouse.read(name)
     else:
         current = (scd2_initial(batch, day) if target.versioned else batch).filter(F.lit(False))
     before = star.active(current) if target.versioned else current
-    changes = dict(detect_changes(before, batch, key, tracked).groupBy("change").count().collect())
     merged = scd2_merge(current, batch, key, tracked, day, applied=day) if target.versioned else merge_upsert(current, batch, [key])
-    after = warehouse.overwrite(merged, name, notes=[day.isoformat()])
+    written = Observation()
+    changes, after = run_concurrently([
+        lambda: dict(detect_changes(before, batch, key, tracked).groupBy("change").count().collect()),
+        lambda: warehouse.overwrite(merged.observe(written, F.count("*").alias("rows")), name, notes=[day.isoformat()])])
     touched = after.filter((F.col("dt_start") == F.lit(day)) | (F.col("dt_end") == F.lit(day))) if target.versioned else batch
     write_parquet(touched, f"{handoff}/{name}")
-    return day, name, *(changes.get(c, 0) for c in ("new", "changed", "unchanged", "missing")), after.count()
+    return day, name, *(changes.get(c, 0) for c in ("new", "changed", "unchanged", "missing")), written.get["rows"]
 
 
 def merge_handoff(target: Target, day: dt.date, copy: Warehouse, handoff: str) -> None:
@@ -89,10 +91,11 @@ def daily_run(staging: dict[str, DataFrame], day: dt.date, warehouse: Warehouse,
     over to ``copy`` in the same order."""
     handoff = f"{folder}/{day}/{uuid.uuid4().hex}"
     load = lambda target: apply_load(target, staging[target.staging], day, warehouse, handoff)
-    report = run_concurrently([lambda t=t: load(t) for t in DIMENSIONS]) + [load(FACT)]
-    run_concurrently([lambda t=t: merge_handoff(t, day, copy, handoff) for t in DIMENSIONS])
+    report = run_concurrently([lambda t=t: load(t) for t in DIMENSIONS])
+    # The fact is loaded while the dimensions are handed over.
+    fact, *_ = run_concurrently([lambda: load(FACT), *[lambda t=t: merge_handoff(t, day, copy, handoff) for t in DIMENSIONS]])
     merge_handoff(FACT, day, copy, handoff)
-    return report
+    return [*report, fact]
 
 
 def star_daily_load(staging: dict[str, DataFrame], warehouse: Warehouse, copy: Warehouse, folder: str) -> DataFrame:
