@@ -234,6 +234,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert hits >= 0.85 * sum(toxic[r["doc_id"]] for r in held) and hits >= 0.95 * sum(r["predicted"] for r in held)
 
 
+def test_toxicity_of_odd_texts(spark, odd_rows, empty):
+    """Hits are counted as a plain loop over the words counts them; every row comes back once."""
+    rows = [(i, f"{sentence(i, 9)} {'grumblefish' if i % 4 == 0 else 'meadow'}", int(i % 4 == 0) if i % 3 else None) for i in range(90)]
+    model = toxicity.train_toxicity_model(spark.createDataFrame([*rows, (90, None, 1), (91, "", None)], "doc_id long, text string, toxic int"))
+    texts = {"a grumblefish": True, "plain meadow": False, "": False, None: False, "word " * 50_000 + "Grumblefish": True}
+    assert {t: model.score(t) >= toxicity.THRESHOLD for t in texts} == texts
+    for text in texts:
+        words = {w.lower() for w in (text or "").split()}
+        expected = [min(3, sum(w == v or (v[-1] == "*" and w.startswith(v[:-1]) and len(w) >= len(v)) for w in words)) for v in model.voters]
+        assert model.hits(text).tolist() == expected
+    found = toxicity.with_toxicity(odd_rows, model).collect()
+    assert len(found) == len(ODD) and len({r["score"] for r in found}) == 1 and toxicity.with_toxicity(empty, model).count() == 0
+
+
 def test_word_scores(spark, odd_rows, tmp_path):
     """The baseline by hand, with a head so small that most words come from the join."""
     ranks = byte_bpe.tokenizer_file(byte_bpe.RANK_FILE)
