@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,6 +137,21 @@ def test_phrases(spark, tmp_path, monkeypatch, longest, busy):
     assert phrases.mine_phrases(table.limit(0), str(tmp_path / "b")).count() == 0
 
 
+def test_rare_phrases_are_told_apart_early(spark, tmp_path):
+    """Only phrases that may be frequent are spelled out and shuffled, though all words are frequent."""
+    draw = random.Random(3)
+    texts = [" ".join(draw.choice(["new york", "of", *(f"w{i}" for i in range(60))]) for _ in range(30)) for _ in range(500)]
+    table = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    found, width = phrases.frequent_filter(table, str(tmp_path), 3, 10)
+    langs, words = pa.array(["en"] * len(texts)), phrases.split_words(pa.array(texts))
+    for length, (_, hashes) in enumerate(phrases.hash_phrases(langs, *words, 3), 1):
+        by_hand = Counter(tuple(w[i:i + length]) for w in map(str.split, texts) for i in range(len(w) - length + 1))
+        hashes, counts = np.unique(hashes, return_counts=True)
+        assert sorted(counts) == sorted(by_hand.values())
+        passes = np.all([phrases.has_bit(found, at) for at in phrases.filter_places(hashes, width)], axis=0)
+        assert passes[counts >= 10].all() and passes[counts < 10].sum() <= 0.05 * len(counts)
+
+
 def test_phrases_of_the_documents(spark, small):
     rows = [(r["lang"], r["text"]) for r in read_table(spark, small, "documents").select("lang", "text").collect()]
     assert {tuple(r) for r in phrases.run_mine_phrases(spark, small).collect()} == mine_by_hand(rows, 3, 10, 2000)
